@@ -1,0 +1,2 @@
+-- The business export as read, every line one row.
+SELECT * FROM business

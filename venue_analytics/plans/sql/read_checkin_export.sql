@@ -1,0 +1,2 @@
+-- The checkin export as read, every line one row.
+SELECT * FROM checkin

@@ -1,0 +1,2 @@
+-- The review export as read, every line one row.
+SELECT * FROM review

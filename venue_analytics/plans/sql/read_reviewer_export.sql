@@ -1,0 +1,2 @@
+-- The reviewer export as read, every line one row.
+SELECT * FROM reviewer

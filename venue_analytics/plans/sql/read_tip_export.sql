@@ -1,0 +1,2 @@
+-- The tip export as read, every line one row.
+SELECT * FROM tip
