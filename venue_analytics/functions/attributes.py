@@ -20,7 +20,7 @@ def unquote_value(raw: Column) -> Column:
 
 def is_kept_value(unquoted: Column) -> Column:
     """An attribute entry survives unless its unquoted value is NULL or exactly ``False``."""
-    return unquoted.isNotNull() & (unquoted != F.lit("False"))
+    return F.coalesce(unquoted != F.lit("False"), F.lit(False))
 
 
 def looks_like_dict(raw: Column) -> Column:
@@ -66,5 +66,5 @@ def nested_true_flags(raw: Column) -> Column:
 
 def attribute_label(key: Column, flags: Column) -> Column:
     """``key:flags`` when there are flags, else ``key``; lower-cased."""
-    has_flags = flags.isNotNull() & (flags != F.lit(""))
+    has_flags = F.coalesce(flags != F.lit(""), F.lit(False))
     return F.lower(F.when(has_flags, F.concat(key, F.lit(":"), flags)).otherwise(key))

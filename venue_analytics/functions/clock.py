@@ -15,10 +15,9 @@ def clock_minutes(text: Column) -> Column:
     spaces, no seconds). Parsing with a regular expression keeps the rule
     exact and never throws, whatever the ANSI setting.
     """
-    matched = F.regexp_like(text, F.lit(_CLOCK))
-    hour = F.regexp_extract(text, _CLOCK, 1).cast("int")
-    minute = F.regexp_extract(text, _CLOCK, 2).cast("int")
-    valid = matched & (hour <= 23) & (minute <= 59)
+    hour = F.substring_index(text, ":", 1).try_cast("int")
+    minute = F.substring_index(text, ":", -1).try_cast("int")
+    valid = F.regexp_like(text, F.lit(_CLOCK)) & (hour <= 23) & (minute <= 59)
     return F.when(F.coalesce(valid, F.lit(False)), hour * 60 + minute)
 
 

@@ -90,17 +90,26 @@ def category_lists(business: DataFrame) -> DataFrame:
         "business_id", category_list(F.col("categories")).alias("categories"))
 
 
+def _row_kept_entries(attributes):
+    """Number of surviving attribute entries of one row (no dict parsing needed)."""
+    return F.size(F.filter(F.map_values(attributes), lambda v: is_kept_value(unquote_value(v))))
+
+
 def _row_labels(attributes):
+    """Labels of one row's surviving entries; each entry's flags are parsed once."""
     kept = F.filter(F.map_entries(attributes), lambda e: is_kept_value(unquote_value(e["value"])))
-    return F.transform(kept, lambda e: attribute_label(e["key"], nested_true_flags(e["value"])))
+    flagged = F.transform(kept, lambda e: F.struct(e["key"].alias("key"),
+                                                   nested_true_flags(e["value"]).alias("flags")))
+    return F.transform(flagged, lambda e: attribute_label(e["key"], e["flags"]))
 
 
 def _row_minutes(hours, wrap_midnight: bool):
+    """Sum of one row's parsable day durations in minutes; NULL when none parses."""
     durations = F.transform(F.map_values(hours), lambda v: duration_minutes(
         clock_minutes(range_start(v)), clock_minutes(range_end(v)), wrap_midnight))
-    parsed = F.filter(durations, lambda d: d.isNotNull())
-    return F.when(F.size(parsed) > 0,
-                  F.aggregate(parsed, F.lit(0).cast("long"), lambda acc, d: acc + d))
+    return F.aggregate(durations, F.lit(None).cast("long"),
+                       lambda acc, d: F.when(d.isNull(), acc)
+                       .otherwise(F.coalesce(acc, F.lit(0).cast("long")) + d))
 
 
 def dimension_with_reasons(business: DataFrame, wrap_midnight: bool = False) -> DataFrame:
@@ -116,19 +125,24 @@ def dimension_with_reasons(business: DataFrame, wrap_midnight: bool = False) ->
     valid = F.col("business_id").isNotNull() & F.col("categories").isNotNull()
     per_row = business.select(
         *BUSINESS_COLUMNS,
+        F.when(valid, _row_kept_entries(F.col("attributes"))).alias("_kept_entries"),
         F.when(valid, _row_labels(F.col("attributes"))).alias("_labels"),
         F.when(valid, _row_minutes(F.col("hours"), wrap_midnight)).alias("_minutes"),
         F.when(valid, F.coalesce(F.size("hours"), F.lit(0))).alias("_hour_entries"))
     by_id = Window.partitionBy("business_id")
-    # Only valid rows contribute to the pooled values of an id.
+    # Only valid rows contribute to the pooled values of an id. The labels are
+    # pooled separately from the entry count, so a query that never outputs
+    # them (the ranked reports) has the dict parsing pruned from its plan.
     pooled = per_row.select(
         "*",
+        F.sum("_kept_entries").over(by_id).alias("_pooled_kept_entries"),
         F.array_sort(F.flatten(F.collect_list("_labels").over(by_id))).alias("_pooled_labels"),
         F.sum("_minutes").over(by_id).alias("_pooled_minutes"),
         F.sum("_hour_entries").over(by_id).alias("_pooled_hour_entries"))
     reason = (F.when(F.col("business_id").isNull(), F.lit("null_id"))
               .when(F.col("categories").isNull(), F.lit("null_categories"))
-              .when(F.size("_pooled_labels") == 0, F.lit("no_attributes"))
+              .when(F.coalesce(F.col("_pooled_kept_entries"), F.lit(0)) == 0,
+                    F.lit("no_attributes"))
               .when(F.coalesce(F.col("_pooled_hour_entries"), F.lit(0)) == 0, F.lit("no_hours")))
     return pooled.withColumn("reason", reason)
 
