@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venue_analytics.plans import exports, reports
+from venue_analytics.plans import analytics, exports, quality, reports
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -40,4 +40,32 @@ QUERIES: dict[str, Query] = {
     "read_checkin_export": exports.read_checkin_export,
     "read_tip_export": exports.read_tip_export,
     "write_report_csv": exports.write_report_csv,
+    # Data-quality audits.
+    "input_key_audit": quality.input_key_audit,
+    "business_rejects": quality.business_rejects,
+    "business_drop_summary": quality.business_drop_summary,
+    "orphan_reviews": quality.orphan_reviews,
+    "duplicate_review_ids": quality.duplicate_review_ids,
+    "hours_parse_failures": quality.hours_parse_failures,
+    "attribute_dict_parse_failures": quality.attribute_dict_parse_failures,
+    "checkin_time_parse_failures": quality.checkin_time_parse_failures,
+    # Analytic summaries.
+    "businesses_by_city": analytics.businesses_by_city,
+    "category_business_counts": analytics.category_business_counts,
+    "attribute_label_counts": analytics.attribute_label_counts,
+    "business_star_histogram": analytics.business_star_histogram,
+    "monthly_review_volume": analytics.monthly_review_volume,
+    "checkins_by_weekday_hour": analytics.checkins_by_weekday_hour,
+    "business_engagement_summary": analytics.business_engagement_summary,
+    "tip_totals_by_business": analytics.tip_totals_by_business,
+    "elite_members_per_year": analytics.elite_members_per_year,
+    "member_cohorts_by_join_year": analytics.member_cohorts_by_join_year,
+    "most_useful_reviews": analytics.most_useful_reviews,
+    "business_rating_gap": analytics.business_rating_gap,
+    "member_activity_span": analytics.member_activity_span,
+    "top_businesses_per_city": analytics.top_businesses_per_city,
+    "category_rating_summary": analytics.category_rating_summary,
+    "business_monthly_rating_trend": analytics.business_monthly_rating_trend,
+    "checkin_visit_sessions": analytics.checkin_visit_sessions,
+    "repeat_reviewers": analytics.repeat_reviewers,
 }

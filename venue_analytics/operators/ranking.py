@@ -16,8 +16,23 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
-                    rank_name: str = "rank") -> DataFrame:
-    """Ranks 1..k within each group by ``order`` (ties broken by ``order`` itself)."""
+                    rank_name: str = "rank", salt_column: str | None = None,
+                    salt_buckets: int = 64) -> DataFrame:
+    """Ranks 1..k within each group by ``order``, which must be a total order.
+
+    With ``salt_column`` the ranking runs in two phases so a group holding a
+    large share of all rows is never ranked in one task: each group is split
+    into ``salt_buckets`` pieces by a hash of ``salt_column``, the best ``k`` of
+    every piece are kept, and the final ranking sees at most
+    ``k * salt_buckets`` rows per group. The best ``k`` of a group are always
+    among the best ``k`` of its pieces, so the result is exact.
+    """
+    if salt_column is not None:
+        salt = F.pmod(F.xxhash64(F.col(salt_column)), F.lit(salt_buckets))
+        df = (df.withColumn("_salt", salt)
+              .withColumn("_piece_rank", F.row_number().over(
+                  Window.partitionBy(*group, "_salt").orderBy(*order)))
+              .where(F.col("_piece_rank") <= k).drop("_salt", "_piece_rank"))
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
