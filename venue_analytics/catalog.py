@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venue_analytics.plans import analytics, exports, quality, reports
+from venue_analytics.plans import analytics, approximate, exports, graphs, job, quality, reports
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -68,4 +68,21 @@ QUERIES: dict[str, Query] = {
     "business_monthly_rating_trend": analytics.business_monthly_rating_trend,
     "checkin_visit_sessions": analytics.checkin_visit_sessions,
     "repeat_reviewers": analytics.repeat_reviewers,
+    # Approximate summaries and sampling.
+    "approx_distinct_reviewers_per_business": approximate.approx_distinct_reviewers_per_business,
+    "approx_business_profile": approximate.approx_business_profile,
+    "approx_star_quantiles_by_city": approximate.approx_star_quantiles_by_city,
+    "approx_heavy_hitter_businesses": approximate.approx_heavy_hitter_businesses,
+    "stratified_review_sample": approximate.stratified_review_sample,
+    # The daily job.
+    "run_daily_reports": job.run_daily_reports,
+    # Graph measures.
+    "friend_degree_distribution": graphs.friend_degree_distribution,
+    "friend_graph_components": graphs.friend_graph_components,
+    "friend_pagerank": graphs.friend_pagerank,
+    "friend_triangle_counts": graphs.friend_triangle_counts,
+    "friend_suggestions": graphs.friend_suggestions,
+    "friend_reach_two_hops": graphs.friend_reach_two_hops,
+    "co_reviewed_business_pairs": graphs.co_reviewed_business_pairs,
+    "reviewer_business_components": graphs.reviewer_business_components,
 }
