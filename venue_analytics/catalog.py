@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venue_analytics.plans import analytics, approximate, exports, graphs, job, quality, reports
+from venue_analytics.plans import (analytics, approximate, exports, graphs, job, merges, quality,
+                                   reports)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -85,4 +86,6 @@ QUERIES: dict[str, Query] = {
     "friend_reach_two_hops": graphs.friend_reach_two_hops,
     "co_reviewed_business_pairs": graphs.co_reviewed_business_pairs,
     "reviewer_business_components": graphs.reviewer_business_components,
+    # Keyed merges.
+    "upsert_business_listings": merges.upsert_business_listings,
 }
