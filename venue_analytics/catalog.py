@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venue_analytics.plans import (analytics, approximate, exports, graphs, job, merges, quality,
-                                   reports)
+from venue_analytics.plans import (analytics, approximate, exports, graphs, job, merges, models,
+                                   quality, reports)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -88,4 +88,11 @@ QUERIES: dict[str, Query] = {
     "reviewer_business_components": graphs.reviewer_business_components,
     # Keyed merges.
     "upsert_business_listings": merges.upsert_business_listings,
+    # Models.
+    "review_star_predictor": models.review_star_predictor,
+    "review_sentiment_scores": models.review_sentiment_scores,
+    "business_recommendations": models.business_recommendations,
+    "business_closure_predictor": models.business_closure_predictor,
+    "business_location_clusters": models.business_location_clusters,
+    "review_topic_model": models.review_topic_model,
 }
