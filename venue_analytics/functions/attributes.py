@@ -30,13 +30,13 @@ def looks_like_dict(raw: Column) -> Column:
 def _python_dict_to_json(raw: Column) -> Column:
     """Rewrite Python dict text into JSON the JSON reader accepts.
 
-    String prefixes ``u'`` at the start of a key or value are dropped, and the
+    String prefixes ``u`` (before ``'`` or ``"``) at the start of a key or value are dropped, and the
     bare constants ``True``, ``False`` and ``None`` in value position become
     ``true``, ``false`` and ``null`` (also inside lists). Single-quoted strings
     are accepted by the JSON reader as they are; the rewrite may touch the
     inside of a string, which never changes whether that value equals True.
     """
-    text = F.regexp_replace(raw, r"([{,:\[]\s*)u'", "$1'")
+    text = F.regexp_replace(raw, r"([{,:\[]\s*)u(['\"])", "$1$2")
     for python_name, json_name in (("True", "true"), ("False", "false"), ("None", "null")):
         text = F.regexp_replace(text, rf"([:,\[]\s*){python_name}(?=\s*[,}}\]])",
                                 f"$1{json_name}")

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def item_count(items: Column) -> Column:
+    """Number of items of an array or map; 0 for NULL under either ANSI setting."""
+    return F.when(items.isNull(), F.lit(0)).otherwise(F.size(items))
+
+
 def category_list(categories: Column) -> Column:
     """Lower-case, then split on exactly ``', '``: no trimming or deduplication."""
     return F.split(F.lower(categories), ", ")

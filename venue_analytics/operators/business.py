@@ -14,7 +14,7 @@ from venue_analytics.functions.attributes import (attribute_label, is_kept_value
                                                   nested_true_flags, unquote_value)
 from venue_analytics.functions.clock import (clock_minutes, duration_minutes, format_clock,
                                              minutes_to_hours, range_end, range_start)
-from venue_analytics.functions.lists import category_list
+from venue_analytics.functions.lists import category_list, item_count
 
 BUSINESS_COLUMNS = ["business_id", "name", "address", "city", "state", "postal_code",
                     "latitude", "longitude", "stars", "review_count", "is_open",
@@ -92,7 +92,7 @@ def category_lists(business: DataFrame) -> DataFrame:
 
 def _row_kept_entries(attributes):
     """Number of surviving attribute entries of one row (no dict parsing needed)."""
-    return F.size(F.filter(F.map_values(attributes), lambda v: is_kept_value(unquote_value(v))))
+    return item_count(F.filter(F.map_values(attributes), lambda v: is_kept_value(unquote_value(v))))
 
 
 def _row_labels(attributes):
@@ -128,7 +128,7 @@ def dimension_with_reasons(business: DataFrame, wrap_midnight: bool = False) ->
         F.when(valid, _row_kept_entries(F.col("attributes"))).alias("_kept_entries"),
         F.when(valid, _row_labels(F.col("attributes"))).alias("_labels"),
         F.when(valid, _row_minutes(F.col("hours"), wrap_midnight)).alias("_minutes"),
-        F.when(valid, F.coalesce(F.size("hours"), F.lit(0))).alias("_hour_entries"))
+        F.when(valid, item_count(F.col("hours"))).alias("_hour_entries"))
     by_id = Window.partitionBy("business_id")
     # Only valid rows contribute to the pooled values of an id. The labels are
     # pooled separately from the entry count, so a query that never outputs
