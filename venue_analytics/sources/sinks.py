@@ -25,10 +25,18 @@ def write_report_csv(df: DataFrame, path: str) -> None:
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a report folder back with the report's column types, in file order."""
+    """Read a report folder back with the report's column types, in file order.
+
+    An unquoted empty field reads as NULL and a quoted ``""`` as the empty
+    string. Spark's reader would turn both into NULL, because its NULL marker
+    defaults to the empty string; a marker that cannot occur in a report
+    (a lone NUL character) keeps them apart.
+    """
     return (spark.read.schema(schema)
             .option("header", "false")
             .option("multiLine", "true")
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
