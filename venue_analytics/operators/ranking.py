@@ -59,6 +59,8 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank") ->
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_rows")).alias("_offset"))
     ranked = sorted_rows.join(F.broadcast(offsets), "_part")
+    # The broadcast join keeps each range partition's rows where they are, so
+    # sorting within partitions restores the global order without a shuffle.
     return (ranked.withColumn(rank_name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
             .drop("_part", "_local", "_offset")
-            .orderBy(F.col(rank_name)))
+            .sortWithinPartitions(F.col(rank_name)))
