@@ -56,7 +56,7 @@ def category_rating_summary(business: DataFrame, review: DataFrame) -> DataFrame
     return (business_categories(business).join(per_business, "business_id", "inner")
             .groupBy("category")
             .agg(F.sum("_reviews").cast("long").alias("reviews"),
-                 (F.sum("_stars") / F.sum("_rated")).alias("mean_stars")))
+                 F.try_divide(F.sum("_stars"), F.sum("_rated")).alias("mean_stars")))
 
 
 def attribute_label_counts(entries: DataFrame) -> DataFrame:
@@ -202,8 +202,9 @@ def business_monthly_rating_trend(review: DataFrame) -> DataFrame:
     span = Window.partitionBy("business_id").orderBy(index).rangeBetween(-2, 0)
     return monthly.select(
         "business_id", "month", "reviews",
-        (F.col("_stars") / F.col("_rated")).alias("mean_stars"),
-        (F.sum("_stars").over(span) / F.sum("_rated").over(span)).alias("rolling_mean_stars"))
+        F.try_divide(F.col("_stars"), F.col("_rated")).alias("mean_stars"),
+        F.try_divide(F.sum("_stars").over(span), F.sum("_rated").over(span))
+        .alias("rolling_mean_stars"))
 
 
 def repeat_reviewers(review: DataFrame) -> DataFrame:
