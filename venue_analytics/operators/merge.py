@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venue_analytics.sources.exports import path_exists
 from venue_analytics.sources.schemas import REVIEW
 
 REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
@@ -72,11 +73,12 @@ class IncrementalReviewTotals:
         self.root = state_root.rstrip("/")
 
     def _manifest(self):
-        try:
-            rows = self.spark.read.json(f"{self.root}/manifest").orderBy(
-                F.col("last_batch").desc()).limit(1).collect()
-        except Exception:
+        """The newest manifest row (version folder and last applied batch), if any."""
+        folder = f"{self.root}/manifest"
+        if not path_exists(self.spark, folder):
             return None
+        rows = (self.spark.read.schema("version string, last_batch string").json(folder)
+                .orderBy(F.col("last_batch").desc()).limit(1).collect())
         return rows[0] if rows else None
 
     def last_applied(self) -> str | None:

@@ -54,12 +54,13 @@ def load_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """
     root = root.rstrip("/")
     parquet_path = f"{root}/{entity}.parquet"
-    if _exists(spark, parquet_path):
+    if path_exists(spark, parquet_path):
         return read_export(spark, parquet_path, entity)
     return read_export(spark, f"{root}/{EXPORT_FILES[entity]}", entity)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
