@@ -50,7 +50,7 @@ def category_business_counts(business: DataFrame, review: DataFrame) -> DataFram
 
 def category_rating_summary(business: DataFrame, review: DataFrame) -> DataFrame:
     """Per category with reviews: distinct reviews and mean of non-NULL stars."""
-    per_business = (distinct_reviews(review).groupBy("business_id")
+    per_business = (distinct_reviews(review, "business_id", "stars").groupBy("business_id")
                     .agg(F.count(F.lit(1)).alias("_reviews"), F.sum("stars").alias("_stars"),
                          F.count("stars").alias("_rated")))
     return (business_categories(business).join(per_business, "business_id", "inner")
@@ -67,13 +67,13 @@ def attribute_label_counts(entries: DataFrame) -> DataFrame:
 
 def business_star_histogram(review: DataFrame) -> DataFrame:
     """Per (business_id, stars): distinct reviews; NULL stars form their own group."""
-    return (distinct_reviews(review).groupBy("business_id", "stars")
+    return (distinct_reviews(review, "business_id", "stars").groupBy("business_id", "stars")
             .agg(F.count(F.lit(1)).alias("reviews")))
 
 
 def monthly_review_volume(review: DataFrame) -> DataFrame:
     """Per month (yyyy-MM): distinct reviews, mean stars and distinct authors."""
-    return (distinct_reviews(review)
+    return (distinct_reviews(review, "user_id", "stars", "date")
             .groupBy(F.substring("date", 1, 7).alias("month"))
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"),
                  F.count_distinct("user_id").alias("authors")))
@@ -145,7 +145,8 @@ def member_cohorts_by_join_year(reviewer: DataFrame) -> DataFrame:
 def most_useful_reviews(review: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` distinct reviews with the most useful votes, ranked from 1."""
     order = [F.col("useful").desc(), F.col("review_id").asc()]
-    top = distinct_reviews(review).orderBy(*order).limit(k)
+    top = distinct_reviews(review, "business_id", "user_id", "useful", "stars") \
+        .orderBy(*order).limit(k)
     # At most k rows remain, so one window over them is bounded.
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select("rank", "review_id", "business_id", "user_id", "useful", "stars")
@@ -156,7 +157,7 @@ def business_rating_gap(business: DataFrame, review: DataFrame) -> DataFrame:
     """Listed stars against the mean of review stars, per listed business with rated reviews."""
     listings = (business.where(F.col("business_id").isNotNull()).groupBy("business_id")
                 .agg(F.max("stars").alias("listed_stars")))
-    reviews = (distinct_reviews(review).groupBy("business_id")
+    reviews = (distinct_reviews(review, "business_id", "stars").groupBy("business_id")
                .agg(F.avg("stars").alias("review_mean"), F.count(F.lit(1)).alias("reviews"),
                     F.count("stars").alias("_rated"))
                .where(F.col("_rated") > 0))
@@ -171,7 +172,7 @@ def _day(text):
 
 def member_activity_span(review: DataFrame) -> DataFrame:
     """Per author: distinct reviews and businesses, first and last date, days between."""
-    return (distinct_reviews(review).groupBy("user_id")
+    return (distinct_reviews(review, "user_id", "business_id", "date").groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_distinct("business_id").alias("businesses"),
                  F.min("date").alias("first_review"), F.max("date").alias("last_review"))
@@ -192,7 +193,7 @@ def top_businesses_per_city(business: DataFrame, review: DataFrame, k: int = 5)
 
 def business_monthly_rating_trend(review: DataFrame) -> DataFrame:
     """Per business and month: reviews, mean stars, and the mean over a three-month span."""
-    monthly = (distinct_reviews(review)
+    monthly = (distinct_reviews(review, "business_id", "date", "stars")
                .groupBy("business_id", F.substring("date", 1, 7).alias("month"))
                .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("_stars"),
                     F.count("stars").alias("_rated")))
@@ -210,7 +211,8 @@ def business_monthly_rating_trend(review: DataFrame) -> DataFrame:
 def repeat_reviewers(review: DataFrame) -> DataFrame:
     """Author-business pairs with two or more distinct reviews, and the change in stars."""
     ordering = F.struct("date", "review_id")
-    return (distinct_reviews(review).groupBy("user_id", "business_id")
+    return (distinct_reviews(review, "user_id", "business_id", "date", "stars")
+            .groupBy("user_id", "business_id")
             .agg(F.count(F.lit(1)).alias("reviews"), F.min("date").alias("first_date"),
                  F.max("date").alias("last_date"),
                  (F.max_by("stars", ordering) - F.min_by("stars", ordering)).alias("star_change"))

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from venue_analytics.functions.measures import rating_value, rating_value_aggregates
 
 
-def distinct_reviews(review: DataFrame) -> DataFrame:
-    """One row per ``review_id``; rows sharing an id are copies of each other."""
+def distinct_reviews(review: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``review_id``; rows sharing an id are copies of each other.
+
+    With ``columns``, only ``review_id`` and those columns are kept, and the
+    copies are removed with a plain ``distinct`` on them: a hash aggregation
+    over a few columns, where removing copies of whole rows needs a
+    sort-based one that also moves every other column (the text) around.
+    """
+    if columns:
+        return review.select("review_id", *columns).distinct()
     return review.dropDuplicates(["review_id"])
 
 

@@ -37,7 +37,8 @@ def star_quantiles_by_city(business: DataFrame, review: DataFrame,
     """
     cities = (business.where(F.col("business_id").isNotNull()).groupBy("business_id")
               .agg(F.min(F.lower(F.trim("city"))).alias("city")))
-    per_business = (distinct_reviews(review).where(F.col("stars").isNotNull())
+    per_business = (distinct_reviews(review, "business_id", "stars")
+                    .where(F.col("stars").isNotNull())
                     .groupBy("business_id", "stars").agg(F.count(F.lit(1)).alias("_n")))
     histogram = (per_business.join(cities, "business_id", "inner")
                  .groupBy("city", "stars").agg(F.sum("_n").alias("_n")))
