@@ -11,7 +11,8 @@ from venue_analytics.plans import reference_sql, reference_sql_names
 # Queries whose output order is part of the result.
 ORDERED = {"top_users_by_friends", "top_users_by_friends_ignoring_placeholders",
            "top_businesses_by_checkins", "top_businesses_by_checkins_wrapped_hours",
-           "top_businesses_by_reviews", "checkin_leaderboard", "most_useful_reviews"}
+           "top_businesses_by_reviews", "checkin_leaderboard", "most_useful_reviews",
+           "write_report_csv"}
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
