@@ -72,7 +72,8 @@ def test_triangles(spark, case):
     assert got == expected
 
 
-def test_reach_two_hops(spark, case):
+@pytest.mark.parametrize("hot_degree", [2000, 3, 12])
+def test_reach_two_hops(spark, case, hot_degree):
     root, adj = case
     expected = {}
     for u, n in adj.items():
@@ -82,11 +83,12 @@ def test_reach_two_hops(spark, case):
         reach.discard(u)
         expected[u] = (len(n), len(reach))
     got = {r["user_id"]: (r["reach1"], r["reach2"])
-           for r in graphs.friend_reach_two_hops(spark, root).collect()}
+           for r in graphs.friend_reach_two_hops(spark, root, hot_degree=hot_degree).collect()}
     assert got == expected
 
 
-def test_suggestions(spark, case):
+@pytest.mark.parametrize("hot_degree", [2000, 3, 12])
+def test_suggestions(spark, case, hot_degree):
     root, adj = case
     expected = []
     for u, n in adj.items():
@@ -97,7 +99,7 @@ def test_suggestions(spark, case):
                     mutual[v] += 1
         ranked = sorted(mutual.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
         expected += [(u, i + 1, v, m) for i, (v, m) in enumerate(ranked)]
-    got = [tuple(r) for r in graphs.friend_suggestions(spark, root).collect()]
+    got = [tuple(r) for r in graphs.friend_suggestions(spark, root, hot_degree=hot_degree).collect()]
     assert sorted(got) == sorted(expected)
 
 

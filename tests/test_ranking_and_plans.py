@@ -54,3 +54,17 @@ def test_reports_skip_label_parsing_and_prune_columns(spark, sf001):
 def test_business_dimension_shuffles_once(spark, sf001):
     plan = _plan(reports.business_dimension(spark, sf001))
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_rank_within_groups(spark):
+    from venue_analytics.operators.ranking import rank_within_groups
+    rng = random.Random(3)
+    rows = [("hot" if i % 3 else f"g{i % 7}", f"v{i:05d}") for i in range(2000)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, v string").repartition(5)
+    got = sorted(tuple(r) for r in rank_within_groups(df, "g", "v").collect())
+    expected = []
+    for g in sorted({r[0] for r in rows}):
+        for i, v in enumerate(sorted(r[1] for r in rows if r[0] == g)):
+            expected.append((g, v, i + 1))
+    assert got == sorted(expected)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.lists import friend_list
+from venue_analytics.operators.ranking import rank_within_groups
 
 # Per-key rows above which a join key is split over several tasks.
 HOT_KEY_ROWS = 2000
@@ -169,27 +170,124 @@ def _adjacency(edges: DataFrame) -> DataFrame:
     return both_directions(edges).select(F.col("node").alias("mid"), "nbr")
 
 
-def common_neighbour_counts(edges: DataFrame) -> DataFrame:
-    """``(u, v, mutual)`` for distinct non-adjacent nodes sharing at least one neighbour."""
-    pairs = salted_pairs(_adjacency(edges), "mid", "u", "v").where(F.col("u") != F.col("v"))
-    counted = pairs.groupBy("u", "v").agg(F.count(F.lit(1)).alias("mutual"))
-    adjacent = both_directions(edges).select(F.col("node").alias("u"), F.col("nbr").alias("v"))
-    return counted.join(adjacent, ["u", "v"], "left_anti")
+class _HotSplit:
+    """Adjacency split by the degree of the middle node of two-hop paths.
 
+    Paths through a light node (degree <= ``hot_degree``) are enumerated:
+    each edge end takes part in at most ``hot_degree`` of them. A hot node's
+    neighbourhood is never expanded into pairs; instead each node carries the
+    sorted array of its hot neighbours, ``hots``, and sets through hot nodes
+    are handled by membership tests against those arrays.
+    """
 
-def two_hop_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(id, reach1, reach2)``: neighbours, and distinct others within two hops."""
-    adjacency = _adjacency(edges)
-    via = salted_pairs(adjacency, "mid", "u", "v").where(F.col("u") != F.col("v")).select("u", "v")
-    direct = both_directions(edges).select(F.col("node").alias("u"), F.col("nbr").alias("v"))
-    reach2 = (via.unionByName(direct).distinct().groupBy("u")
-              .agg(F.count(F.lit(1)).alias("reach2")))
-    deg = degrees(nodes, edges)
-    return (deg.join(reach2.withColumnRenamed("u", "id"), "id", "left")
+    def __init__(self, nodes: DataFrame, edges: DataFrame, hot_degree: int):
+        self.arcs = both_directions(edges)
+        self.deg = degrees(nodes, edges)
+        hot = self.deg.where(F.col("degree") > hot_degree).select(F.col("id").alias("nbr"))
+        hot_arcs = self.arcs.join(hot, "nbr", "left_semi")
+        self.hot_arcs = hot_arcs
+        self.hots = hot_arcs.groupBy("node").agg(F.array_sort(F.collect_list("nbr")).alias("hots"))
+        light_mid = (_adjacency(edges)
+                     .join(self.deg.where(F.col("degree") <= hot_degree)
+                           .select(F.col("id").alias("mid")), "mid", "left_semi"))
+        self.light_paths = (light_mid.select("mid", F.col("nbr").alias("u"))
+                            .join(light_mid.select("mid", F.col("nbr").alias("v")), "mid")
+                            .where(F.col("u") != F.col("v")))
+
+    def hots_of(self, column: str, name: str) -> DataFrame:
+        return self.hots.select(F.col("node").alias(column), F.col("hots").alias(name))
+
+    def hot_count(self):
+        return F.coalesce(F.size("hu"), F.lit(0))
+
+
+def two_hop_reach(nodes: DataFrame, edges: DataFrame, hot_degree: int = HOT_KEY_ROWS) -> DataFrame:
+    """``(id, reach1, reach2)``: neighbours, and distinct others within two hops.
+
+    For a node u, A(u) holds its neighbours and the nodes two hops away
+    through light nodes. With one hot neighbour h, the reach is
+    ``deg(h) - 1`` (h's neighbours other than u) plus the members of A(u) that
+    are not h's neighbours, i.e. whose hot array lacks h. Only nodes with two
+    or more hot neighbours expand those neighbourhoods explicitly.
+    """
+    split = _HotSplit(nodes, edges, hot_degree)
+    direct = split.arcs.select(F.col("node").alias("u"), F.col("nbr").alias("x"))
+    near = (split.light_paths.select("u", F.col("v").alias("x")).unionByName(direct).distinct())
+    tagged = near.join(split.hots_of("u", "hu"), "u", "left")
+    k = split.hot_count()
+    no_hot = (tagged.where(k == 0).groupBy("u").agg(F.count(F.lit(1)).alias("reach2")))
+    single = tagged.where(k == 1).withColumn("h", F.col("hu")[0])
+    single_outside = (single.join(split.hots_of("x", "hx"), "x", "left")
+                      .where(~F.coalesce(F.array_contains("hx", F.col("h")), F.lit(False)))
+                      .groupBy("u", "h").agg(F.count(F.lit(1)).alias("_outside")))
+    single_u = single.select("u", "h").distinct()
+    single_reach = (single_u.join(single_outside, ["u", "h"], "left")
+                    .join(split.deg.select(F.col("id").alias("h"), F.col("degree").alias("_dh")), "h")
+                    .select("u", (F.col("_dh") - 1 + F.coalesce("_outside", F.lit(0)))
+                            .alias("reach2")))
+    multi_u = (split.hots_of("u", "hu").where(F.size("hu") >= 2)
+               .select("u", F.explode("hu").alias("h")))
+    through_hot = (multi_u.join(split.arcs.select(F.col("node").alias("h"), F.col("nbr").alias("x")),
+                                "h").select("u", "x").where(F.col("u") != F.col("x")))
+    multi_near = near.join(multi_u.select("u").distinct(), "u", "left_semi")
+    multi_reach = (through_hot.unionByName(multi_near).distinct().groupBy("u")
+                   .agg(F.count(F.lit(1)).alias("reach2")))
+    reach2 = no_hot.unionByName(single_reach).unionByName(multi_reach)
+    return (split.deg.join(reach2.withColumnRenamed("u", "id"), "id", "left")
             .select("id", F.col("degree").alias("reach1"),
                     F.coalesce("reach2", F.lit(0)).cast("long").alias("reach2")))
 
 
+def suggestion_candidates(nodes: DataFrame, edges: DataFrame, k: int,
+                          hot_degree: int = HOT_KEY_ROWS) -> DataFrame:
+    """``(u, v, mutual)`` holding, for every u, all its candidates that can reach its top ``k``.
+
+    Candidates are non-adjacent others sharing a neighbour; mutual counts the
+    shared neighbours. Through light neighbours candidates are enumerated and
+    scored exactly (light paths plus shared hot neighbours). A node with a
+    single hot neighbour h also scores 1 with every other neighbour of h that
+    is not already a candidate or excluded; of those only the ``k`` smallest
+    ids can rank, so it takes h's neighbours at positions up to ``k`` plus the
+    number of excluded ones among them, found by range-partitioned positions
+    rather than by pairing all of h's neighbours. Nodes with several hot
+    neighbours expand them explicitly.
+    """
+    split = _HotSplit(nodes, edges, hot_degree)
+    adjacent = split.arcs.select(F.col("node").alias("u"), F.col("nbr").alias("v"))
+    light = (split.light_paths.groupBy("u", "v").agg(F.count(F.lit(1)).alias("_light"))
+             .join(adjacent, ["u", "v"], "left_anti"))
+    shared_hot = F.size(F.array_intersect(F.coalesce("hu", F.array().cast("array<string>")),
+                                          F.coalesce("hv", F.array().cast("array<string>"))))
+    scored = (light.join(split.hots_of("u", "hu"), "u", "left")
+              .join(split.hots_of("v", "hv"), "v", "left")
+              .select("u", "v", (F.col("_light") + shared_hot).alias("mutual")))
+    # Nodes u may not be suggested to themselves, their neighbours or twice.
+    taken = (adjacent.unionByName(nodes.select(F.col("id").alias("u"), F.col("id").alias("v")))
+             .unionByName(light.select("u", "v")).distinct())
+    single = (split.hots_of("u", "hu").where(F.size("hu") == 1)
+              .select("u", F.col("hu")[0].alias("h")))
+    excluded_there = (taken.join(single, "u")
+                      .join(split.hots_of("v", "hv"), "v")
+                      .where(F.array_contains("hv", F.col("h")))
+                      .groupBy("u", "h").agg(F.count(F.lit(1)).alias("_ex")))
+    wanted = (single.join(excluded_there, ["u", "h"], "left")
+              .select("u", "h", F.explode(F.sequence(
+                  F.lit(1).cast("long"),
+                  (F.lit(k) + F.coalesce("_ex", F.lit(0))).cast("long"))).alias("pos")))
+    positions = rank_within_groups(
+        split.hot_arcs.select(F.col("nbr").alias("h"), F.col("node").alias("v")), "h", "v")
+    via_single = (wanted.join(positions, ["h", "pos"]).select("u", "v")
+                  .join(taken, ["u", "v"], "left_anti")
+                  .select("u", "v", F.lit(1).cast("long").alias("mutual")))
+    multi = (split.hots_of("u", "hu").where(F.size("hu") >= 2)
+             .select("u", F.explode("hu").alias("h")))
+    via_multi = (multi.join(split.hot_arcs.select(F.col("nbr").alias("h"), F.col("node").alias("v")),
+                            "h")
+                 .groupBy("u", "v").agg(F.count(F.lit(1)).alias("mutual"))
+                 .join(taken, ["u", "v"], "left_anti"))
+    return scored.unionByName(via_single).unionByName(via_multi)
+
+
 def pair_overlap(memberships: DataFrame, item: str, member: str, min_shared: int) -> DataFrame:
     """Pairs of items ``a < b`` sharing at least ``min_shared`` distinct members, with Jaccard.
 

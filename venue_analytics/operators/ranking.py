@@ -64,3 +64,27 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank") ->
     return (ranked.withColumn(rank_name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
             .drop("_part", "_local", "_offset")
             .sortWithinPartitions(F.col(rank_name)))
+
+
+def rank_within_groups(df: DataFrame, group: str, order: str, rank_name: str = "pos") -> DataFrame:
+    """Add the 1-based position of each row within its ``group`` by ascending ``order``.
+
+    Unlike a window per group, a very large group is spread over several
+    range partitions: each partition numbers its rows, and every (partition,
+    group) piece starts at the number of the group's rows in earlier
+    partitions. ``(group, order)`` must be unique.
+    """
+    sorted_rows = (df.repartitionByRange(F.col(group), F.col(order))
+                   .sortWithinPartitions(group, order)
+                   .withColumn("_part", F.spark_partition_id())
+                   .withColumn("_local", F.monotonically_increasing_id()
+                               - F.shiftleft(F.col("_part").cast("long"), 33)))
+    pieces = sorted_rows.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_rows"),
+                                                     F.min("_local").alias("_first"))
+    # One row per (partition, group) piece: a group spans at most every partition.
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_part", group, "_first",
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return (sorted_rows.join(offsets, ["_part", group])
+            .withColumn(rank_name, F.col("_offset") + F.col("_local") - F.col("_first") + 1)
+            .drop("_part", "_local", "_first", "_offset"))

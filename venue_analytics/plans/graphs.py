@@ -42,18 +42,21 @@ def friend_triangle_counts(spark: SparkSession, root: str) -> DataFrame:
                                                   "triangles")
 
 
-def friend_suggestions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    _, edges = _friend_graph(spark, root)
-    candidates = g.common_neighbour_counts(edges)
+def friend_suggestions(spark: SparkSession, root: str, k: int = 10,
+                       hot_degree: int = g.HOT_KEY_ROWS) -> DataFrame:
+    nodes, edges = _friend_graph(spark, root)
+    candidates = g.suggestion_candidates(nodes, edges, k, hot_degree)
     ranked = top_k_per_group(candidates, ["u"], [F.col("mutual").desc(), F.col("v").asc()], k,
                              salt_column="v")
     return ranked.select(F.col("u").alias("user_id"), "rank", F.col("v").alias("suggested_id"),
-                         "mutual")
+                         F.col("mutual").cast("long").alias("mutual"))
 
 
-def friend_reach_two_hops(spark: SparkSession, root: str) -> DataFrame:
+def friend_reach_two_hops(spark: SparkSession, root: str,
+                          hot_degree: int = g.HOT_KEY_ROWS) -> DataFrame:
     nodes, edges = _friend_graph(spark, root)
-    return g.two_hop_reach(nodes, edges).select(F.col("id").alias("user_id"), "reach1", "reach2")
+    return g.two_hop_reach(nodes, edges, hot_degree).select(F.col("id").alias("user_id"), "reach1",
+                                                            "reach2")
 
 
 def co_reviewed_business_pairs(spark: SparkSession, root: str, min_shared: int = 5) -> DataFrame:
