@@ -131,7 +131,8 @@ def _review_links(root):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_co_reviewed_pairs(spark, data_dir, folder):
+@pytest.mark.parametrize("min_shared", [5, 1, 2])
+def test_co_reviewed_pairs(spark, data_dir, folder, min_shared):
     root = f"{data_dir}/{folder}"
     authors = defaultdict(set)
     for u, b in _review_links(root):
@@ -145,8 +146,9 @@ def test_co_reviewed_pairs(spark, data_dir, folder):
         for a, b in itertools.combinations(sorted(bs), 2):
             shared[(a, b)] += 1
     expected = {(a, b): (s, s / (len(authors[a]) + len(authors[b]) - s))
-                for (a, b), s in shared.items() if s >= 5}
-    got = {(r[0], r[1]): (r[2], r[3]) for r in graphs.co_reviewed_business_pairs(spark, root).collect()}
+                for (a, b), s in shared.items() if s >= min_shared}
+    got = {(r[0], r[1]): (r[2], r[3])
+           for r in graphs.co_reviewed_business_pairs(spark, root, min_shared).collect()}
     assert set(got) == set(expected)
     for key, (s, j) in expected.items():
         assert got[key][0] == s and abs(got[key][1] - j) < 1e-12

@@ -291,19 +291,39 @@ def suggestion_candidates(nodes: DataFrame, edges: DataFrame, k: int,
 def pair_overlap(memberships: DataFrame, item: str, member: str, min_shared: int) -> DataFrame:
     """Pairs of items ``a < b`` sharing at least ``min_shared`` distinct members, with Jaccard.
 
-    ``memberships`` holds (item, member) rows; pairs are formed per member
-    with a salted self-join so a member linked to very many items is spread
-    over many tasks.
+    Prefix filtering keeps busy members from pairing items: members are
+    ordered rare-first (by how many items they belong to, then id), and each
+    item's prefix is its first ``n - min_shared + 1`` members in that order.
+    Two items sharing ``min_shared`` members must share a prefix member, so
+    only prefix members form candidate pairs, and an item's most frequent
+    ``min_shared - 1`` members never do. Candidates are then verified exactly
+    by looking up the smaller item's members in the larger one's.
     """
-    distinct = memberships.select(F.col(member).alias("mid"), F.col(item).alias("nbr")).distinct()
-    pairs = salted_pairs(distinct, "mid", "a", "b").where(F.col("a") < F.col("b"))
-    shared = (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    links = memberships.select(F.col(item).alias("it"), F.col(member).alias("m")).distinct()
+    member_freq = links.groupBy("m").agg(F.count(F.lit(1)).alias("_f"))
+    item_size = links.groupBy("it").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = (links.join(member_freq, "m")
+               .withColumn("_key", F.struct(F.col("_f"), F.col("m"))))
+    positioned = rank_within_groups(ordered, "it", "_key", "_pos").join(item_size, "it")
+    prefix = (positioned.where(F.col("_pos") <= F.col("_n") - min_shared + 1)
+              .select(F.col("m").alias("mid"), F.col("it").alias("nbr")))
+    candidates = (salted_pairs(prefix, "mid", "a", "b").where(F.col("a") < F.col("b"))
+                  .select("a", "b").distinct())
+    sized = (candidates
+             .join(item_size.select(F.col("it").alias("a"), F.col("_n").alias("na")), "a")
+             .join(item_size.select(F.col("it").alias("b"), F.col("_n").alias("nb")), "b"))
+    small_first = F.col("na") <= F.col("nb")
+    probe = sized.select("a", "b", "na", "nb",
+                         F.when(small_first, F.col("a")).otherwise(F.col("b")).alias("_small"),
+                         F.when(small_first, F.col("b")).otherwise(F.col("a")).alias("_large"))
+    expanded = probe.join(links.select(F.col("it").alias("_small"), "m"), "_small")
+    hits = expanded.join(links.select(F.col("it").alias("_large"), "m"), ["_large", "m"],
+                         "left_semi")
+    shared = (hits.groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"))
               .where(F.col("shared") >= min_shared))
-    sizes = distinct.groupBy("nbr").agg(F.count(F.lit(1)).alias("_n"))
-    return (shared.join(sizes.select(F.col("nbr").alias("a"), F.col("_n").alias("na")), "a")
-            .join(sizes.select(F.col("nbr").alias("b"), F.col("_n").alias("nb")), "b")
-            .select("a", "b", "shared",
-                    (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard")))
+    return shared.select("a", "b", "shared",
+                         (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared")))
+                         .alias("jaccard"))
 
 
 def typed_node(kind: str, column: str) -> Column:
