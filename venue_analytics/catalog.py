@@ -69,6 +69,8 @@ QUERIES: dict[str, Query] = {
     "business_monthly_rating_trend": analytics.business_monthly_rating_trend,
     "checkin_visit_sessions": analytics.checkin_visit_sessions,
     "repeat_reviewers": analytics.repeat_reviewers,
+    "opening_hours_by_weekday": analytics.opening_hours_by_weekday,
+    "review_length_by_stars": analytics.review_length_by_stars,
     # Approximate summaries and sampling.
     "approx_distinct_reviewers_per_business": approximate.approx_distinct_reviewers_per_business,
     "approx_business_profile": approximate.approx_business_profile,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from venue_analytics.functions.lists import (category_set, checkin_pieces, elite_years,
                                              friend_count, parse_timestamp)
+from venue_analytics.operators.business import opening_hours
 from venue_analytics.operators.checkins import checkin_events
 from venue_analytics.operators.ranking import top_k_per_group
 from venue_analytics.operators.reviews import distinct_reviews
@@ -263,3 +264,31 @@ def checkin_visit_sessions(checkin: DataFrame, gap_minutes: int = 60) -> DataFra
                  F.count(F.lit(1)).alias("checkins"))
             .select("business_id", F.date_format("_s", fmt).alias("session_start"),
                     F.date_format("_e", fmt).alias("session_end"), "checkins"))
+
+
+def opening_hours_by_weekday(business: DataFrame) -> DataFrame:
+    """Per listed weekday: listings with readable hours, mean hours open, overnight listings.
+
+    From the opening-hours entries of valid listings; an entry is readable when
+    both ends parse, and overnight when it ends earlier in the day than it starts.
+    """
+    readable = (opening_hours(business)
+                .where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull()))
+    return (readable.groupBy("day")
+            .agg(F.count_distinct("business_id").alias("listings"),
+                 F.avg("duration_hours").alias("mean_hours"),
+                 F.count_distinct(F.when(F.col("end_time") < F.col("start_time"),
+                                         F.col("business_id"))).alias("overnight_listings")))
+
+
+def review_length_by_stars(review: DataFrame) -> DataFrame:
+    """Per star value: distinct reviews, mean words and mean characters of their whole texts.
+
+    Words are runs of non-whitespace; an empty or blank text has none.
+    """
+    texts = distinct_reviews(review, "stars", "text")
+    words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"),
+                            lambda w: w != F.lit("")))
+    return (texts.groupBy("stars")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.avg(words).alias("mean_words"),
+                 F.avg(F.char_length(F.coalesce("text", F.lit("")))).alias("mean_characters")))

@@ -84,3 +84,11 @@ def checkin_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return a.repeat_reviewers(_t(spark, root, "review"))
+
+
+def opening_hours_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return a.opening_hours_by_weekday(_t(spark, root, "business"))
+
+
+def review_length_by_stars(spark: SparkSession, root: str) -> DataFrame:
+    return a.review_length_by_stars(_t(spark, root, "review"))
