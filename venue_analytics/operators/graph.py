@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from venue_analytics.functions.lists import friend_list
 from venue_analytics.operators.ranking import rank_within_groups
+from venue_analytics.session import checkpoint_root
 
 # Per-key rows above which a join key is split over several tasks.
 HOT_KEY_ROWS = 2000
@@ -60,6 +61,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     component; when a round changes nothing every component carries its least
     id. Each round is checkpointed.
     """
+    checkpoint_root(edges.sparkSession)
     arcs = both_directions(edges)
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
@@ -88,6 +90,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     one. Rounds stop when the largest change relative to a rank falls below
     ``tolerance`` (checked every ``check_every`` rounds).
     """
+    checkpoint_root(edges.sparkSession)
     arcs = both_directions(edges)
     out_degree = arcs.groupBy("node").agg(F.count(F.lit(1)).alias("_deg"))
     links = (arcs.join(out_degree, "node")

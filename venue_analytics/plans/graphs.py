@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from venue_analytics.operators import graph as g
 from venue_analytics.operators.ranking import top_k_per_group
+from venue_analytics.session import checkpoint_root
 from venue_analytics.sources.exports import load_table
 
 
 def _friend_graph(spark: SparkSession, root: str):
+    checkpoint_root(spark)
     reviewer = load_table(spark, root, "reviewer").select("user_id", "friends")
     nodes = g.member_nodes(reviewer)
     edges = g.friend_edges(reviewer).checkpoint()
@@ -67,6 +69,7 @@ def co_reviewed_business_pairs(spark: SparkSession, root: str, min_shared: int =
 
 
 def reviewer_business_components(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
     review = load_table(spark, root, "review").select("user_id", "business_id")
     links = review.select(g.typed_node("user", "user_id").alias("u"),
                           g.typed_node("business", "business_id").alias("b")).distinct()

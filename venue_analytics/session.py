@@ -31,21 +31,23 @@ def build_session(app_name: str = "venue-analytics", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Jobs that need scratch space, stream checkpoints or a written
-    table to cut lineage put it below this folder, which every executor can
-    reach; a machine-local temporary folder would not survive a lost executor.
+    It is read from the context's checkpoint directory or ``spark.checkpoint.dir``.
+    When neither is set, a ``_checkpoints`` folder below the session's
+    warehouse directory (which a cluster keeps on shared storage) is used and
+    registered as the checkpoint directory, so ``DataFrame.checkpoint`` works
+    too. Jobs that need scratch space, stream checkpoints or a written table
+    to cut lineage put it below this folder, which every executor can reach;
+    a machine-local temporary folder would not survive a lost executor.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+            named = f"{warehouse.rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(named)
+        root = sc.getCheckpointDir() or named
     return root.rstrip("/")
 
 
