@@ -81,14 +81,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels.withColumnRenamed("label", "component")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
              max_rounds: int = 300, check_every: int = 5) -> DataFrame:
     """``(id, rank)``: stationary PageRank over the undirected edges followed both ways.
 
     Each node passes ``damping * rank / degree`` to every neighbour; nodes
     without neighbours spread their rank evenly over all nodes; ranks sum to
-    one. Rounds stop when the largest change relative to a rank falls below
-    ``tolerance`` (checked every ``check_every`` rounds).
+    one. The teleport and the spread of dangling rank add the same amount to
+    every node, so the fixed point is proportional to that of
+    ``s = 1/n + damping * M s`` (M the walk over edges only): rounds iterate
+    that, needing no global sum per round, and the result is normalised once.
+    Rounds stop when the largest change relative to a value falls below
+    ``tolerance`` (checked every ``check_every`` rounds); every round is
+    checkpointed, which cuts the lineage and bounds what a lost executor makes
+    Spark recompute.
     """
     checkpoint_root(edges.sparkSession)
     arcs = both_directions(edges)
@@ -97,17 +103,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
              .select(F.col("node").alias("id"), "nbr", (1.0 / F.col("_deg")).alias("w"))
              .checkpoint())
     n = nodes.count()
-    dangling = nodes.join(out_degree.withColumnRenamed("node", "id"), "id", "left") \
-        .select("id", F.col("_deg").isNull().alias("dangling"))
-    ranks = dangling.withColumn("rank", F.lit(1.0 / n)).withColumn("prev", F.lit(0.0)).checkpoint()
+    ranks = (nodes.select("id", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("prev"))
+             .checkpoint())
     for round_no in range(1, max_rounds + 1):
-        lost = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         received = (links.join(ranks.select("id", "rank"), "id")
                     .groupBy("nbr").agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
         ranks = (ranks.join(received.withColumnRenamed("nbr", "id"), "id", "left")
-                 .select("id", "dangling",
-                         (F.lit((1.0 - damping) / n)
-                          + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + lost / F.lit(n)))
+                 .select("id",
+                         (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
                          .alias("rank"),
                          F.col("rank").alias("prev"))
                  .checkpoint())
@@ -115,7 +118,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
             if change is not None and change < tolerance:
                 break
-    return ranks.select("id", "rank")
+    total = ranks.agg(F.sum("rank")).scalar()
+    return ranks.select("id", (F.col("rank") / total).alias("rank"))
 
 
 def salted_pairs(adjacency: DataFrame, key: str, left: str, right: str,
