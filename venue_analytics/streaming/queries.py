@@ -6,9 +6,11 @@ what has arrived (``availableNow``) and returns the result table as a batch
 DataFrame. Running a ``run_*`` function again with the same checkpoint after
 more files arrive processes only the new files.
 
-Aggregates are emitted in complete mode through ``foreachBatch``, which
-replaces the result folder with the whole current state each micro-batch:
-replaying a micro-batch after a failure rewrites the same result.
+Aggregates run in update mode: each micro-batch writes only the keys it
+changed, into its own ``epoch=<n>`` folder, so a micro-batch costs what it
+changes rather than the whole result, and replaying it after a failure
+rewrites the same folder. ``read_latest`` takes each key's row from its latest
+epoch.
 """
 
 from __future__ import annotations
@@ -21,22 +23,32 @@ from venue_analytics.functions.measures import rating_value, rating_value_aggreg
 from venue_analytics.streaming.sources import export_stream
 
 
-def _replace_folder(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _write_epoch(path: str):
+    def write(batch: DataFrame, epoch: int) -> None:
+        # A replayed micro-batch rewrites only its own epoch folder with the same rows.
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
     return write
 
 
-def _drain_complete(stream: DataFrame, out: str, checkpoint: str) -> None:
-    query = (stream.writeStream.outputMode("complete")
+def _drain_updates(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Run an aggregate in update mode, appending each micro-batch's changed rows by epoch."""
+    query = (stream.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_replace_folder(out))
+             .foreachBatch(_write_epoch(out))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The current result of an update-mode aggregate: each key's row from its latest epoch."""
+    log = spark.read.parquet(out)
+    values = [c for c in log.columns if c not in keys and c != "epoch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_row"))
+    return latest.select(*keys, "_row.*")
+
+
 # -- transformations -------------------------------------------------------------------------
 
 def review_sums_stream(reviews: DataFrame, key: str) -> DataFrame:
@@ -110,12 +122,12 @@ def run_review_totals_by_business(spark: SparkSession, landing: str, out: str,
     review ids the first time they are seen. Their results join per business.
     """
     reviews = export_stream(spark, landing, "review")
-    _drain_complete(review_sums_stream(reviews, "business_id"), f"{out}/sums",
-                    f"{checkpoint}/sums")
-    _drain_complete(distinct_review_counts_stream(reviews, "business_id"), f"{out}/distinct",
-                    f"{checkpoint}/distinct")
-    sums = spark.read.parquet(f"{out}/sums")
-    distinct = spark.read.parquet(f"{out}/distinct")
+    _drain_updates(review_sums_stream(reviews, "business_id"), f"{out}/sums",
+                   f"{checkpoint}/sums")
+    _drain_updates(distinct_review_counts_stream(reviews, "business_id"), f"{out}/distinct",
+                   f"{checkpoint}/distinct")
+    sums = read_latest(spark, f"{out}/sums", ["business_id"])
+    distinct = read_latest(spark, f"{out}/distinct", ["business_id"])
     return (distinct.join(sums, "business_id")
             .select("business_id", F.col("distinct_reviews").alias("total_users_reviewed"),
                     "total_rate_value_received"))
@@ -124,16 +136,16 @@ def run_review_totals_by_business(spark: SparkSession, landing: str, out: str,
 def run_member_review_totals(spark: SparkSession, landing: str, out: str,
                              checkpoint: str) -> DataFrame:
     reviews = export_stream(spark, landing, "review")
-    _drain_complete(review_sums_stream(reviews, "user_id"), out, checkpoint)
-    return spark.read.parquet(out).select(
+    _drain_updates(review_sums_stream(reviews, "user_id"), out, checkpoint)
+    return read_latest(spark, out, ["user_id"]).select(
         "user_id", F.col("rows").alias("total_review_counts"), "total_rate_value_received")
 
 
 def run_daily_review_counts(spark: SparkSession, landing: str, out: str,
                             checkpoint: str) -> DataFrame:
     reviews = export_stream(spark, landing, "review")
-    _drain_complete(daily_review_counts_stream(reviews), out, checkpoint)
-    return spark.read.parquet(out)
+    _drain_updates(daily_review_counts_stream(reviews), out, checkpoint)
+    return read_latest(spark, out, ["day"])
 
 
 def run_distinct_reviews(spark: SparkSession, landing: str, out: str,
@@ -150,15 +162,15 @@ def run_distinct_reviews(spark: SparkSession, landing: str, out: str,
 
 def run_hourly_checkins(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     checkins = export_stream(spark, landing, "checkin")
-    _drain_complete(hourly_checkins_stream(checkins), out, checkpoint)
-    return spark.read.parquet(out)
+    _drain_updates(hourly_checkins_stream(checkins), out, checkpoint)
+    return read_latest(spark, out, ["business_id", "window_start"])
 
 
 def run_tip_counts_by_business(spark: SparkSession, landing: str, out: str,
                                checkpoint: str) -> DataFrame:
     tips = export_stream(spark, landing, "tip")
-    _drain_complete(tip_counts_stream(tips), out, checkpoint)
-    return spark.read.parquet(out)
+    _drain_updates(tip_counts_stream(tips), out, checkpoint)
+    return read_latest(spark, out, ["business_id"])
 
 
 def run_watermarked_daily_reviews(spark: SparkSession, landing: str, out: str, checkpoint: str,
