@@ -20,6 +20,10 @@ def build_session(app_name: str = "venue-analytics", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Large input splits and shuffle targets: fewer, fuller tasks on big
+               # inputs; AQE still coalesces small shuffles.
+               .config("spark.sql.files.maxPartitionBytes", str(256 << 20))
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 << 20))
                .config("spark.sql.session.timeZone", "UTC")
                # Streaming deduplication keeps every seen id; RocksDB keeps that state
                # off the JVM heap and spills it to local disk.
