@@ -30,17 +30,21 @@ SUMMARY_SCHEMA = StructType([StructField("report", StringType()),
                              StructField("rows", LongType())])
 
 
+def report_dimension(spark: SparkSession, input_root: str) -> DataFrame:
+    """The six business-dimension columns the two business reports use."""
+    return (business_dimension(load_table(spark, input_root, "business"))
+            .select("business_id", "name", "state", "city", "is_open", "total_business_hours"))
+
+
 def build_reports(spark: SparkSession, input_root: str, k_users: int = 50, k_businesses: int = 20,
-                  min_hours: float = 40.0) -> dict[str, DataFrame]:
+                  min_hours: float = 40.0, dimension: DataFrame | None = None) -> dict[str, DataFrame]:
     """The three reports as DataFrames, keyed by folder name.
 
-    The business dimension feeds two reports, so its six report columns are
-    persisted once (memory, spilling to disk); a lost block is recomputed
-    from its lineage.
+    Both business reports read ``dimension`` (by default ``report_dimension``);
+    the daily job passes it persisted so it is computed once.
     """
-    dimension = (business_dimension(load_table(spark, input_root, "business"))
-                 .select("business_id", "name", "state", "city", "is_open", "total_business_hours")
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+    if dimension is None:
+        dimension = report_dimension(spark, input_root)
     review = load_table(spark, input_root, "review")
     return {
         USER_REPORT: top_users(load_table(spark, input_root, "reviewer"), review, k_users),
@@ -63,13 +67,19 @@ def run_daily_reports(spark: SparkSession, input_root: str, output_root: str | N
     business_table_profile(spark, input_root, show=show_profile)
     out = (output_root or scratch_path(spark, "daily-reports")).rstrip("/")
     summary = []
-    for name, report in build_reports(spark, input_root).items():
-        folder = f"{out}/{name}.csv"
-        write_report_csv(report, folder)
-        if not report_is_complete(spark, folder):
-            raise RuntimeError(f"report folder {folder} was not committed")
-        rows = read_report_csv(spark, folder, report.schema).count()
-        summary.append((name, f"{name}.csv", rows))
+    # The dimension feeds two reports: persist it once (memory, spilling to
+    # disk); a lost block is recomputed from its lineage.
+    dimension = report_dimension(spark, input_root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, report in build_reports(spark, input_root, dimension=dimension).items():
+            folder = f"{out}/{name}.csv"
+            write_report_csv(report, folder)
+            if not report_is_complete(spark, folder):
+                raise RuntimeError(f"report folder {folder} was not committed")
+            rows = read_report_csv(spark, folder, report.schema).count()
+            summary.append((name, f"{name}.csv", rows))
+    finally:
+        dimension.unpersist()
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
