@@ -14,9 +14,9 @@ _HERE = Path(__file__).resolve().parent
 
 def reference_sql(name: str) -> str:
     """The SQL statement of query ``name`` over views named after the exports."""
-    return (_HERE / "sql" / f"{name}.sql").read_text()
+    return (_HERE / f"{name}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
     """Names of all queries that have a SQL statement."""
-    return sorted(p.stem for p in (_HERE / "sql").glob("*.sql"))
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
