@@ -66,3 +66,12 @@ def test_csv_round_trip_and_overwrite(spark):
     assert not text.startswith("business_id")
     assert '"Joe\'s \\"Best\\", Diner"' in text
     assert 'b3,"",1,' in text
+
+
+def test_report_query_replaces_its_folder(spark, sf001):
+    from venue_analytics.plans.exports import write_report_csv as report_query
+    folder = os.path.join(tempfile.mkdtemp(prefix="va-report-"), "top.csv")
+    first = [tuple(r) for r in report_query(spark, sf001, folder).collect()]
+    second = [tuple(r) for r in report_query(spark, sf001, folder).collect()]
+    assert first == second and len(first) == 20
+    assert len([p for p in os.listdir(folder) if p.startswith("part-")]) == 1

@@ -33,11 +33,10 @@ def read_tip_export(spark: SparkSession, root: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the top-reviewed report as headerless CSV and read it back.
 
-    The folder (by default a fresh one below the checkpoint root) is written
-    twice to show that a rewrite replaces it rather than appending.
+    The folder defaults to a fresh one below the checkpoint root; an existing
+    folder is replaced whole, so writing again leaves one copy.
     """
     report = top_businesses_by_reviews(spark, root)
     target = folder or scratch_path(spark, "top20_business_good_reviewed.csv")
     write_csv(report, target)
-    write_csv(report, target)
     return read_report_csv(spark, target, report.schema)
