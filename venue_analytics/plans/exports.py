@@ -11,22 +11,27 @@ from venue_analytics.sources.sinks import read_report_csv, write_report_csv as w
 
 
 def read_business_export(spark: SparkSession, root: str) -> DataFrame:
+    """The business export with its declared 14-column schema."""
     return load_table(spark, root, "business")
 
 
 def read_reviewer_export(spark: SparkSession, root: str) -> DataFrame:
+    """The member export with its declared 22-column schema."""
     return load_table(spark, root, "reviewer")
 
 
 def read_review_export(spark: SparkSession, root: str) -> DataFrame:
+    """The review export with its declared schema."""
     return load_table(spark, root, "review")
 
 
 def read_checkin_export(spark: SparkSession, root: str) -> DataFrame:
+    """The check-in export: one row per line with its packed time list."""
     return load_table(spark, root, "checkin")
 
 
 def read_tip_export(spark: SparkSession, root: str) -> DataFrame:
+    """The tip export with its declared schema."""
     return load_table(spark, root, "tip")
 
 

@@ -95,6 +95,7 @@ def rerun_reports_after_failure(spark: SparkSession, input_root: str,
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command line: ``--input`` exports folder, ``--output`` reports folder."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--input", required=True, help="folder holding the exports")
     parser.add_argument("--output", required=True, help="folder receiving the report folders")

@@ -46,21 +46,26 @@ def business_drop_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows whose business or author is not in the exports."""
     return q.orphan_reviews(load_table(spark, root, "review"), load_table(spark, root, "business"),
                             load_table(spark, root, "reviewer"))
 
 
 def duplicate_review_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Review ids in several rows, with copy count and whether the copies agree."""
     return q.duplicate_review_ids(load_table(spark, root, "review"))
 
 
 def hours_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Opening-hours entries whose start or end cannot be read."""
     return q.hours_parse_failures(load_table(spark, root, "business"))
 
 
 def attribute_dict_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute values that look like dict text but do not parse, or are cut short."""
     return q.attribute_dict_parse_failures(load_table(spark, root, "business"))
 
 
 def checkin_time_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Per business with unreadable check-in pieces: bad pieces and all pieces."""
     return chk.checkin_time_parse_failures(load_table(spark, root, "checkin"))

@@ -91,87 +91,106 @@ def business_table_profile(spark: SparkSession, root: str, show: bool = True) ->
 
 
 def business_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Clean listings with sorted attribute labels, weekly hours and category lists."""
     return biz.business_dimension(_t(spark, root, "business"))
 
 
 def business_attribute_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Surviving attribute entries of valid listings, with unquoted value, flags and label."""
     return biz.attribute_entries(_t(spark, root, "business")).select(
         "business_id", "attribute_key", "raw_value", "unquoted_value", "flags", "label")
 
 
 def business_attribute_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing id, every attribute label of its rows, sorted."""
     return biz.attribute_labels(_t(spark, root, "business"))
 
 
 def business_opening_hours(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed weekday with padded start and end times and hours open."""
     return biz.opening_hours(_t(spark, root, "business")).select(
         "business_id", "day", "start_time", "end_time", "duration_hours")
 
 
 def business_weekly_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing id, total weekly opening hours (NULL when no day parses)."""
     return biz.weekly_hours(_t(spark, root, "business"))
 
 
 def business_category_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid listing row, its categories lower-cased and split on ', '."""
     return biz.category_lists(_t(spark, root, "business"))
 
 
 def open_full_time_businesses(spark: SparkSession, root: str, min_hours: float = 40.0) -> DataFrame:
+    """Open listings keeping at least ``min_hours`` weekly opening hours."""
     dimension = biz.business_dimension(_t(spark, root, "business"))
     return biz.open_full_time(dimension, min_hours).select(
         "business_id", "name", "city", "state", "total_business_hours")
 
 
 def user_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per member: friend count, votes sent and compliments received."""
     return usr.user_profile(_t(spark, root, "reviewer"))
 
 
 def member_elite_years(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, the elite years with a split 2020 repaired."""
     return usr.member_elite_years(_t(spark, root, "reviewer"))
 
 
 def user_review_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per author: review rows and received rating value."""
     return rev.user_review_totals(_t(spark, root, "review"))
 
 
 def business_review_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: distinct reviews and received rating value."""
     return rev.business_review_totals(_t(spark, root, "review"))
 
 
 def checkin_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per check-in piece of the packed lists."""
     return chk.checkin_events(_t(spark, root, "checkin"))
 
 
 def checkin_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: check-ins and the latest and first check-in time."""
     return chk.checkin_stats(_t(spark, root, "checkin"))
 
 
 def checkin_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Every business ranked by check-ins, then id."""
     return chk.checkin_leaderboard(chk.checkin_stats(_t(spark, root, "checkin")))
 
 
 def top_users_by_friends(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """The ``k`` members with a review and the most friends, with vote and review totals."""
     return top_users(_t(spark, root, "reviewer"), _t(spark, root, "review"), k)
 
 
 def top_users_by_friends_ignoring_placeholders(spark: SparkSession, root: str,
                                                k: int = 50) -> DataFrame:
+    """The top-users report with NULL, '' and 'None' friend lists counting zero."""
     return top_users(_t(spark, root, "reviewer"), _t(spark, root, "review"), k,
                      ignore_placeholders=True)
 
 
 def top_businesses_by_checkins(spark: SparkSession, root: str, k: int = 20,
                                min_hours: float = 40.0) -> DataFrame:
+    """The ``k`` open listings with ``min_hours``+ weekly hours and the most check-ins."""
     dimension = biz.business_dimension(_t(spark, root, "business"))
     return top_checkin_businesses(dimension, _t(spark, root, "checkin"), k, min_hours)
 
 
 def top_businesses_by_checkins_wrapped_hours(spark: SparkSession, root: str, k: int = 20,
                                              min_hours: float = 40.0) -> DataFrame:
+    """The check-in report with opening hours running past midnight."""
     dimension = biz.business_dimension(_t(spark, root, "business"), wrap_midnight=True)
     return top_checkin_businesses(dimension, _t(spark, root, "checkin"), k, min_hours)
 
 
 def top_businesses_by_reviews(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` listings with the most distinct reviews plus received rating value."""
     dimension = biz.business_dimension(_t(spark, root, "business"))
     return top_reviewed_businesses(dimension, _t(spark, root, "review"), k)
