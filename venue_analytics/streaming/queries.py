@@ -104,12 +104,19 @@ def watermarked_daily_reviews_stream(reviews: DataFrame, delay: str = "30 days")
     dropped as too late; each day's count is emitted once, when the watermark
     passes the end of the day, so the state stays bounded.
     """
-    timed = reviews.withColumn("event_time", parse_timestamp(F.col("date")).cast("timestamp"))
+    stated = parse_timestamp(F.col("date"))
+    # The stated wall-clock time as a UTC instant, so day windows (aligned to
+    # UTC midnight) are the stated calendar days whatever the session time zone.
+    event_time = F.make_timestamp(F.year(stated), F.month(stated), F.dayofmonth(stated),
+                                  F.hour(stated), F.minute(stated), F.second(stated), F.lit("UTC"))
+    timed = reviews.withColumn("event_time", event_time)
+    day = F.date_from_unix_date(
+        F.floor(F.unix_seconds(F.col("window.start")) / F.lit(86400)).cast("int")).cast("string")
     return (timed.withWatermark("event_time", delay)
             .dropDuplicatesWithinWatermark(["review_id"])
             .groupBy(F.window("event_time", "1 day"))
             .agg(F.count(F.lit(1)).alias("reviews"))
-            .select(F.date_format(F.col("window.start"), "yyyy-MM-dd").alias("day"), "reviews"))
+            .select(day.alias("day"), "reviews"))
 
 
 # -- runners over a landing folder -----------------------------------------------------------
