@@ -9,6 +9,8 @@ round rather than from the start.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels.withColumnRenamed("label", "component")
 
 
+def _bucketed_by_id(df: DataFrame, label: str, buckets: int, made: list[str]) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``id`` below the checkpoint root and read it back.
+
+    Joins between tables bucketed the same way, and with shuffles into the same
+    number of partitions, need no exchange, so a table written once is never
+    shuffled again. The table's name is added to ``made`` for the caller to drop.
+    """
+    spark = df.sparkSession
+    name = f"venue_{label}_{uuid.uuid4().hex[:12]}"
+    (df.write.bucketBy(buckets, "id").sortBy("id").format("parquet")
+     .option("path", f"{checkpoint_root(spark)}/{name}").saveAsTable(name))
+    made.append(name)
+    return spark.table(name)
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
              max_rounds: int = 300, check_every: int = 5) -> DataFrame:
     """``(id, rank)``: stationary PageRank over the undirected edges followed both ways.
@@ -91,35 +108,50 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     every node, so the fixed point is proportional to that of
     ``s = 1/n + damping * M s`` (M the walk over edges only): rounds iterate
     that, needing no global sum per round, and the result is normalised once.
-    Rounds stop when the largest change relative to a value falls below
-    ``tolerance`` (checked every ``check_every`` rounds); every round is
-    checkpointed, which cuts the lineage and bounds what a lost executor makes
-    Spark recompute.
+
+    The weighted edges and each round's values are written as tables bucketed
+    by node id into ``spark.sql.shuffle.partitions`` buckets below the
+    checkpoint root. A round then joins them without moving either; only the
+    messages are shuffled, into partitions that line up with the buckets.
+    Every round's table also cuts the lineage, so a lost executor costs at
+    most one round. Rounds stop when the largest change relative to a value
+    falls below ``tolerance`` (checked every ``check_every`` rounds).
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    made: list[str] = []
     arcs = both_directions(edges)
     out_degree = arcs.groupBy("node").agg(F.count(F.lit(1)).alias("_deg"))
-    links = (arcs.join(out_degree, "node")
-             .select(F.col("node").alias("id"), "nbr", (1.0 / F.col("_deg")).alias("w"))
-             .checkpoint())
+    links = _bucketed_by_id(
+        arcs.join(out_degree, "node")
+        .select(F.col("node").alias("id"), "nbr", (1.0 / F.col("_deg")).alias("w")),
+        "links", buckets, made)
     n = nodes.count()
-    ranks = (nodes.select("id", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("prev"))
-             .checkpoint())
-    for round_no in range(1, max_rounds + 1):
-        received = (links.join(ranks.select("id", "rank"), "id")
-                    .groupBy("nbr").agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
-        ranks = (ranks.join(received.withColumnRenamed("nbr", "id"), "id", "left")
-                 .select("id",
-                         (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                         .alias("rank"),
-                         F.col("rank").alias("prev"))
-                 .checkpoint())
-        if round_no % check_every == 0:
-            change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
-            if change is not None and change < tolerance:
-                break
-    total = ranks.agg(F.sum("rank")).scalar()
-    return ranks.select("id", (F.col("rank") / total).alias("rank"))
+    ranks = _bucketed_by_id(
+        nodes.select("id", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("prev")),
+        "ranks", buckets, made)
+    try:
+        for round_no in range(1, max_rounds + 1):
+            received = (links.join(ranks.select("id", "rank"), "id")
+                        .groupBy("nbr").agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
+            step = (ranks.join(received.withColumnRenamed("nbr", "id"), "id", "left")
+                    .select("id",
+                            (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
+                            .alias("rank"),
+                            F.col("rank").alias("prev")))
+            ranks = _bucketed_by_id(step, "ranks", buckets, made)
+            if round_no % check_every == 0:
+                change = ranks.agg(
+                    F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
+                if change is not None and change < tolerance:
+                    break
+        final = spark.read.parquet(f"{checkpoint_root(spark)}/{made[-1]}")
+    finally:
+        # Drop the catalog entries this run made; the files stay in the checkpoint folder.
+        for name in made:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    total = final.agg(F.sum("rank")).scalar()
+    return final.select("id", (F.col("rank") / total).alias("rank"))
 
 
 def salted_pairs(adjacency: DataFrame, key: str, left: str, right: str,
