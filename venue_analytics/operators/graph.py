@@ -54,35 +54,6 @@ def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce(F.col("degree"), F.lit(0)).cast("long").alias("degree")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(id, component)``: the least node id of each node's connected component.
-
-    Each round every node takes the least label among itself and its
-    neighbours, then jumps to its label's own label (pointer jumping), which
-    shortens long chains quickly. Labels only decrease and stay inside the
-    component; when a round changes nothing every component carries its least
-    id. Each round is checkpointed.
-    """
-    checkpoint_root(edges.sparkSession)
-    arcs = both_directions(edges)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        seen = (arcs.join(labels.select(F.col("id").alias("nbr"), F.col("label").alias("nl")), "nbr")
-                .groupBy("node").agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(seen.withColumnRenamed("node", "id"), "id", "left")
-                   .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def _bucketed_by_id(df: DataFrame, label: str, buckets: int, made: list[str]) -> DataFrame:
     """Write ``df`` as a table bucketed by ``id`` below the checkpoint root and read it back.
 
@@ -98,6 +69,48 @@ def _bucketed_by_id(df: DataFrame, label: str, buckets: int, made: list[str]) ->
     return spark.table(name)
 
 
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``(id, component)``: the least node id of each node's connected component.
+
+    Each round every node takes the least label among itself and its
+    neighbours, then jumps to its label's own label (pointer jumping), which
+    shortens long chains quickly. Labels only decrease and stay inside the
+    component; when a round changes nothing every component carries its least
+    id. The edges (keyed by the neighbour whose label they carry) and each
+    round's labels are tables bucketed by id below the checkpoint root, so a
+    round shuffles only the label messages and the pointer jumps, and each
+    round's table cuts the lineage.
+    """
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    made: list[str] = []
+    arcs = _bucketed_by_id(both_directions(edges).select(F.col("nbr").alias("id"), "node"),
+                           "arcs", buckets, made)
+    labels = _bucketed_by_id(nodes.select("id", F.col("id").alias("label")), "labels", buckets,
+                             made)
+    try:
+        for _ in range(max_rounds):
+            seen = (arcs.join(labels.withColumnRenamed("label", "nl"), "id")
+                    .groupBy("node").agg(F.min("nl").alias("nl")))
+            stepped = (labels.join(seen.withColumnRenamed("node", "id"), "id", "left")
+                       .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
+            parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+            jumped = _bucketed_by_id(
+                stepped.join(parent, "label", "left")
+                .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")),
+                "labels", buckets, made)
+            changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
+                       .where(F.col("label") != F.col("old")).limit(1).count())
+            labels = jumped
+            if changed == 0:
+                break
+        final = spark.read.parquet(f"{checkpoint_root(spark)}/{made[-1]}")
+    finally:
+        for name in made:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return final.withColumnRenamed("label", "component")
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
              max_rounds: int = 300, check_every: int = 5) -> DataFrame:
     """``(id, rank)``: stationary PageRank over the undirected edges followed both ways.
