@@ -68,3 +68,25 @@ def test_rank_within_groups(spark):
         for i, v in enumerate(sorted(r[1] for r in rows if r[0] == g)):
             expected.append((g, v, i + 1))
     assert got == sorted(expected)
+
+
+def test_pagerank_round_shuffles_only_messages(spark, sf001):
+    from venue_analytics.operators import graph as g
+    from venue_analytics.sources.exports import load_table
+    reviewer = load_table(spark, sf001, "reviewer")
+    nodes, edges = g.member_nodes(reviewer), g.friend_edges(reviewer)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    made = []
+    arcs = g.both_directions(edges).select(F.col("node").alias("id"), "nbr", F.lit(0.5).alias("w"))
+    links = g._bucketed_by_id(arcs, "links", buckets, made)
+    ranks = g._bucketed_by_id(nodes.select("id", F.lit(0.1).alias("rank"), F.lit(0.0).alias("prev")),
+                              "ranks", buckets, made)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(g.pagerank_round(links, ranks, 500, 0.85))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for name in made:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(nbr" in plan

@@ -111,6 +111,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return final.withColumnRenamed("label", "component")
 
 
+def pagerank_round(links: DataFrame, ranks: DataFrame, n: int, damping: float) -> DataFrame:
+    """One round: ``(id, rank, prev)`` from weighted edges ``(id, nbr, w)`` and ``(id, rank)``.
+
+    Over tables bucketed by ``id``, the only exchange is the shuffle of the
+    summed messages by receiving node.
+    """
+    received = (links.join(ranks.select("id", "rank"), "id")
+                .groupBy("nbr").agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
+    return (ranks.join(received.withColumnRenamed("nbr", "id"), "id", "left")
+            .select("id",
+                    (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+                    F.col("rank").alias("prev")))
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
              max_rounds: int = 300, check_every: int = 5) -> DataFrame:
     """``(id, rank)``: stationary PageRank over the undirected edges followed both ways.
@@ -145,14 +159,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         "ranks", buckets, made)
     try:
         for round_no in range(1, max_rounds + 1):
-            received = (links.join(ranks.select("id", "rank"), "id")
-                        .groupBy("nbr").agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
-            step = (ranks.join(received.withColumnRenamed("nbr", "id"), "id", "left")
-                    .select("id",
-                            (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                            .alias("rank"),
-                            F.col("rank").alias("prev")))
-            ranks = _bucketed_by_id(step, "ranks", buckets, made)
+            ranks = _bucketed_by_id(pagerank_round(links, ranks, n, damping), "ranks", buckets,
+                                    made)
             if round_no % check_every == 0:
                 change = ranks.agg(
                     F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
