@@ -90,3 +90,15 @@ def test_pagerank_round_shuffles_only_messages(spark, sf001):
         for name in made:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
     assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(nbr" in plan
+
+
+def test_checkin_stats_summarise_lists_before_the_shuffle(spark, sf001):
+    plan = _plan(reports.checkin_stats(spark, sf001))
+    assert "Generate" not in plan and "explode" not in plan
+
+
+def test_distinct_review_counts_spread_a_busy_business(spark, sf001):
+    plan = _plan(reports.business_review_totals(spark, sf001))
+    assert "hashpartitioning(business_id" in plan
+    assert any("hashpartitioning(business_id" in line and "review_id" in line
+               for line in plan.split("\n") if "Exchange" in line)
