@@ -54,6 +54,7 @@ def test_reports_skip_label_parsing_and_prune_columns(spark, sf001):
 def test_business_dimension_shuffles_once(spark, sf001):
     plan = _plan(reports.business_dimension(spark, sf001))
     assert plan.count("Exchange hashpartitioning") <= 1
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_rank_within_groups(spark):
