@@ -12,7 +12,8 @@ its most central text (the pivot), so a bucket of n texts makes n - 1 pairs. Sin
 minus the Jaccard similarity is a metric, a text linked with a neighbour of the pivot
 is itself within twice the allowed distance of the pivot. The texts in that ball which
 the pivot does not link are compared with the ball's other texts in blocks, inside
-tasks, and texts outside it go on to a further pivot.
+tasks. Texts outside the ball have only their sketches compared with each other and with
+those unlinked ones, again in blocks; pairs that look alike enough are then confirmed.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venue_analytics.llm.shingles import jaccard, mix, shingle_hashes
-from venue_analytics.llm.tables import components, ready_for_texts, saved
+from venue_analytics.llm.tables import components, ready_for_texts, written
 
 REGISTERS = 144
 BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 2
@@ -142,23 +143,53 @@ def _reaches(shared: int, union: int, threshold: float) -> bool:
     return 1000 * shared >= round(1000 * threshold) * union
 
 
+def _blocks(groups: DataFrame, key: str, open_: Column) -> DataFrame:
+    """Rows dealt to pairs of blocks ``(x, y)`` of their group, so that every two rows meet.
+
+    Blocks have about ``BLOCK_TEXTS`` rows, and no task holds a whole large group. Groups
+    of one row, or without a row that is ``open_``, are left out.
+    """
+    sizes = (groups.groupBy(key).agg(F.count(F.lit(1)).alias("size"),
+                                     F.count_if(open_).alias("open"))
+             .where("open > 0 AND size > 1")
+             .select(key, F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("blocks")))
+    return (groups.join(sizes, key)
+            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+            .drop("blocks", "other"))
+
+
+def _alike_sketches(rest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(p, id)`` of a band's remaining texts whose registers agree often enough."""
+    # Over four standard errors below the threshold.
+    least = REGISTERS * (threshold - 0.15)
+
+    def pair(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("id")
+        ids, far = group["id"].to_numpy(), group["far"].to_numpy()
+        rows = np.stack([np.frombuffer(s, np.uint16) for s in group["sketch"]])
+        a, b = [], []
+        for i in far.nonzero()[0]:
+            alike = (rows == rows[i]).sum(axis=1) >= least
+            alike[i] = False
+            alike[:i] &= ~far[:i]
+            found = alike.nonzero()[0]
+            a.append(np.full(len(found), i))
+            b.append(found)
+        a, b = (np.concatenate(v) if v else np.zeros(0, int) for v in (a, b))
+        return pd.DataFrame({"p": np.minimum(ids[a], ids[b]), "id": np.maximum(ids[a], ids[b])})
+
+    kind = rest.schema["id"].dataType.simpleString()
+    return (_blocks(rest, "band", F.col("far")).join(texts.select("id", "sketch"), "id")
+            .groupBy("band", "x", "y").applyInPandas(pair, f"p {kind}, id {kind}").distinct())
+
+
 def _links_in_balls(near: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
     """Edges ``(a, b)`` joining the texts of each pivot's ball that links connect.
 
     Only balls with texts that the pivot does not link are looked at.
-
-    A ball is cut into blocks of about ``BLOCK_TEXTS`` texts and each task takes two
-    blocks, so no task holds a whole ball.
     """
-    sizes = (near.groupBy("p").agg(F.count(F.lit(1)).alias("size"),
-                                   F.count_if(~F.col("linked")).alias("open"))
-             .where((F.col("open") > 0) & (F.col("size") > 1))
-             .select("p", F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = (near.join(sizes, "p").withColumn("own", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("p", "id", "linked", "own", F.least("own", "other").alias("x"),
-                     F.greatest("own", "other").alias("y")))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("id").reset_index(drop=True)
@@ -182,7 +213,8 @@ def _links_in_balls(near: DataFrame, texts: DataFrame, words: int, threshold: fl
         return pd.DataFrame({"a": ids[label[moved]], "b": ids[moved]})
 
     kind = near.schema["id"].dataType.simpleString()
-    return (cells.join(texts.select("id", "text"), "id").groupBy("p", "x", "y")
+    return (_blocks(near, "p", ~F.col("linked")).join(texts.select("id", "text"), "id")
+            .groupBy("p", "x", "y")
             .applyInPandas(link, f"a {kind}, b {kind}"))
 
 
@@ -213,7 +245,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     """
     ready_for_texts(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    sketched = saved(sketches(docs, words, threshold))
+    sketched = written(sketches(docs, words, threshold))
     filled = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("id"))
     leaders = (sketched.withColumnRenamed("doc_id", "id")
@@ -221,50 +253,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
 
     banded = leaders.select("id", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = saved(banded.join(crowded, "band"))
+    shared = written(banded.join(crowded, "band"))
     central = shared.groupBy("id").agg(F.sum("size").alias("score"))
-    texts = saved(leaders.select("id", F.col("n_shingles").alias("n"), "sketch")
+    texts = written(leaders.select("id", F.col("n_shingles").alias("n"), "sketch")
                   .join(central.select("id"), "id", "left_semi")
                   .join(docs.withColumnRenamed("doc_id", "id"), "id").dropDuplicates(["id"]))
 
-    members = saved(shared.join(central, "id")
-                    .select("band", "id", "score", F.lit(True).alias("far")))
-    links, near = [], []
-    while members.limit(1).count():
-        pivots = (members.where("far").groupBy("band")
-                  .agg(F.max(F.struct("score", "id")).alias("best"))
-                  .select("band", F.col("best.id").alias("p")))
-        placed = members.join(pivots, "band").where(F.col("id") != F.col("p"))
-        result = saved(_compared(placed.select("p", "id").distinct(), texts, words, threshold))
-        links.append(result.where("linked").select(F.col("p").alias("a"), F.col("id").alias("b")))
-        near.append(result.where("near").select("p", "id", "linked"))
-        rest = (placed.join(result, ["p", "id"]).where("NOT linked")
-                .select("band", "id", "score", (F.col("far") & ~F.col("near")).alias("far")))
-        going = (rest.groupBy("band").agg(F.count(F.lit(1)).alias("size"),
-                                          F.count_if("far").alias("open"))
-                 .where("size > 1 AND open > 0").select("band"))
-        members = saved(rest.join(going, "band", "left_semi"))
-
-    balls = _union(near)
-    edges = _union(links) if links else None
-    if edges is not None:
-        edges = edges.unionByName(_links_in_balls(balls.distinct(), texts, words, threshold))
-        # A repeated doc_id with several texts joins their classes.
-        found = components(edges)
-        classes = (classes.join(found, "id", "left")
-                   .select("key_a", "key_b", F.coalesce("component", "id").alias("component_id")))
-    else:
-        classes = classes.withColumnRenamed("id", "component_id")
+    scored = shared.join(central, "id").select("band", "id", "score")
+    pivots = (scored.groupBy("band").agg(F.max(F.struct("score", "id")).alias("best"))
+              .select("band", F.col("best.id").alias("p")))
+    placed = written(shared.select("band", "id").join(pivots, "band")
+                     .where(F.col("id") != F.col("p")))
+    first = written(_compared(placed.select("p", "id").distinct(), texts, words, threshold))
+    rest = (placed.join(first, ["p", "id"]).where("NOT linked")
+            .select("band", "id", (~F.col("near")).alias("far")))
+    second = _compared(_alike_sketches(rest, texts, threshold), texts, words, threshold)
+    linked = (first.unionByName(second).where("linked")
+              .select(F.col("p").alias("a"), F.col("id").alias("b")))
+    within = _links_in_balls(first.where("near").select("p", "id", "linked"), texts, words,
+                             threshold)
+    found = components(linked.unionByName(within))
+    classes = (classes.join(found, "id", "left")
+               .select("key_a", "key_b", F.coalesce("component", "id").alias("component_id")))
     return (sketched.join(classes, ["key_a", "key_b"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
-
-
-def _union(parts: list[DataFrame]) -> DataFrame | None:
-    total = None
-    for part in parts:
-        total = part if total is None else total.unionByName(part)
-    return total

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venue_analytics.session import checkpoint_root
+from venue_analytics.session import checkpoint_root, scratch_path
 
 TEXT_ROWS_PER_BATCH = 1000
 
@@ -37,6 +37,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared checkpoint folder.
+
+    Unlike a checkpoint, which keeps the size estimated for its plan, the table is planned
+    with its real size. Rounds that join the last round's rows need that, since estimates
+    of joins multiply.
+    """
+    path = scratch_path(df.sparkSession, "text-rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(id, component)``: the least id reachable from each end of the edges ``(a, b)``.
 
@@ -44,11 +56,11 @@ def components(edges: DataFrame) -> DataFrame:
     label's own label, so stars settle in two rounds and chains in
     logarithmically many. It runs until nothing changes.
     """
-    arcs = saved(edges.select(F.col("a").alias("id"), F.col("b").alias("other"))
-                 .unionByName(edges.select(F.col("b").alias("id"), F.col("a").alias("other")))
-                 .distinct())
-    labels = saved(arcs.groupBy("id").agg(F.min("other").alias("m"))
-                   .select("id", F.least("id", "m").alias("component")))
+    arcs = written(edges.select(F.col("a").alias("id"), F.col("b").alias("other"))
+                   .unionByName(edges.select(F.col("b").alias("id"), F.col("a").alias("other")))
+                   .distinct())
+    labels = written(arcs.groupBy("id").agg(F.min("other").alias("m"))
+                     .select("id", F.least("id", "m").alias("component")))
     while True:
         near = (arcs.join(labels.select(F.col("id").alias("other"), "component"), "other")
                 .groupBy("id").agg(F.min("component").alias("near")))
@@ -56,9 +68,9 @@ def components(edges: DataFrame) -> DataFrame:
                 .select("id", F.least("component", "near").alias("component"),
                         F.col("component").alias("before")))
         above = labels.select(F.col("id").alias("component"), F.col("component").alias("above"))
-        labels = saved(step.join(above, "component", "left")
-                       .select("id", F.least("component", F.coalesce("above", "component"))
-                               .alias("component"), "before"))
+        labels = written(step.join(above, "component", "left")
+                         .select("id", F.least("component", F.coalesce("above", "component"))
+                                 .alias("component"), "before"))
         moved = labels.where(F.col("component") != F.col("before")).limit(1).count()
         labels = labels.drop("before")
         if not moved:
