@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from venue_analytics.operators.ranking import global_rank, top_k_per_group
+from venue_analytics.plans.job import build_reports
 from venue_analytics.plans import reports
 
 
@@ -36,9 +37,8 @@ def _plan(df) -> str:
 
 
 def test_reports_take_top_k_without_python(spark, sf001):
-    for query in (reports.top_users_by_friends, reports.top_businesses_by_checkins,
-                  reports.top_businesses_by_reviews):
-        plan = _plan(query(spark, sf001))
+    for report in build_reports(spark, sf001).values():
+        plan = _plan(report)
         assert "TakeOrderedAndProject" in plan
         assert "Python" not in plan and "ArrowEval" not in plan
 

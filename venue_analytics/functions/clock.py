@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CLOCK = r"^(\d{1,2}):(\d{1,2})$"
+_CLOCK = r"^(\d{1,2}):(\d{1,2})\z"
 
 
 def clock_minutes(text: Column) -> Column:

@@ -57,13 +57,12 @@ def checkin_pieces(date: Column) -> Column:
 
 def is_timestamp_text(text: Column) -> Column:
     """True when ``text`` is a valid ``yyyy-MM-dd HH:mm:ss`` time."""
-    shaped = F.coalesce(F.regexp_like(text, F.lit(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")),
+    shaped = F.coalesce(F.regexp_like(text, F.lit(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")),
                         F.lit(False))
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    parsed = text.try_cast("timestamp_ntz")
     return shaped & parsed.isNotNull()
 
 
 def parse_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a timestamp without zone; NULL if invalid."""
-    return F.when(is_timestamp_text(text),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    return F.when(is_timestamp_text(text), text.try_cast("timestamp_ntz"))

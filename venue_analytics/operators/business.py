@@ -119,18 +119,26 @@ def dimension_with_reasons(business: DataFrame, wrap_midnight: bool = False) ->
     ``no_attributes`` or ``no_hours``, checked in that order. Labels and hours
     are computed per row with higher-order functions and pooled over rows that
     share a ``business_id`` with one window, so the export is scanned once and
-    shuffled once by ``business_id`` (a listing repeats at most a few times,
+    shuffled once by ``business_id``; rows without one stay out of it (a listing repeats at most a few times,
     so no window partition grows large).
     """
     valid = F.col("business_id").isNotNull() & F.col("categories").isNotNull()
-    per_row = business.select(
-        *BUSINESS_COLUMNS,
-        F.when(valid, _row_kept_entries(F.col("attributes"))).alias("_kept_entries"),
-        F.when(valid, _row_labels(F.col("attributes"))).alias("_labels"),
-        F.when(valid, _row_minutes(F.col("hours"), wrap_midnight)).alias("_minutes"),
-        F.when(valid, item_count(F.col("hours"))).alias("_hour_entries"))
+    reason = (F.when(F.col("business_id").isNull(), F.lit("null_id"))
+              .when(F.col("categories").isNull(), F.lit("null_categories")))
+    return _pooled(business.where(valid), wrap_midnight).unionByName(
+        business.where(~valid).select(*BUSINESS_COLUMNS, reason.alias("reason")),
+        allowMissingColumns=True)
+
+
+def _pooled(valid: DataFrame, wrap_midnight: bool) -> DataFrame:
+    """Rows with an id and categories, with the labels and hours of all rows of their id."""
+    per_row = valid.select(
+        *BUSINESS_COLUMNS, _row_kept_entries(F.col("attributes")).alias("_kept_entries"),
+        _row_labels(F.col("attributes")).alias("_labels"),
+        _row_minutes(F.col("hours"), wrap_midnight).alias("_minutes"),
+        item_count(F.col("hours")).alias("_hour_entries"))
     by_id = Window.partitionBy("business_id")
-    # Only valid rows contribute to the pooled values of an id. The labels are
+    # The labels are
     # pooled separately from the entry count, so a query that never outputs
     # them (the ranked reports) has the dict parsing pruned from its plan.
     pooled = per_row.select(
@@ -139,9 +147,7 @@ def dimension_with_reasons(business: DataFrame, wrap_midnight: bool = False) ->
         F.array_sort(F.flatten(F.collect_list("_labels").over(by_id))).alias("_pooled_labels"),
         F.sum("_minutes").over(by_id).alias("_pooled_minutes"),
         F.sum("_hour_entries").over(by_id).alias("_pooled_hour_entries"))
-    reason = (F.when(F.col("business_id").isNull(), F.lit("null_id"))
-              .when(F.col("categories").isNull(), F.lit("null_categories"))
-              .when(F.coalesce(F.col("_pooled_kept_entries"), F.lit(0)) == 0,
+    reason = (F.when(F.coalesce(F.col("_pooled_kept_entries"), F.lit(0)) == 0,
                     F.lit("no_attributes"))
               .when(F.coalesce(F.col("_pooled_hour_entries"), F.lit(0)) == 0, F.lit("no_hours")))
     return pooled.withColumn("reason", reason)
@@ -153,7 +159,8 @@ def business_dimension(business: DataFrame, wrap_midnight: bool = False) -> Data
     Keeps valid rows whose id has at least one surviving attribute entry and at
     least one hours entry; one output row per kept input row.
     """
-    kept = dimension_with_reasons(business, wrap_midnight).filter(F.col("reason").isNull())
+    valid = business.where("business_id IS NOT NULL AND categories IS NOT NULL")
+    kept = _pooled(valid, wrap_midnight).filter(F.col("reason").isNull())
     return kept.select(
         "business_id", "name", "address", "city", "state", "postal_code", "latitude",
         "longitude", "stars", "review_count", "is_open",

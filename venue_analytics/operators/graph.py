@@ -76,7 +76,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     neighbours, then jumps to its label's own label (pointer jumping), which
     shortens long chains quickly. Labels only decrease and stay inside the
     component; when a round changes nothing every component carries its least
-    id. The edges (keyed by the neighbour whose label they carry) and each
+    id. A run that does not settle within ``max_rounds`` fails. The edges (keyed by the neighbour whose label they carry) and each
     round's labels are tables bucketed by id below the checkpoint root, so a
     round shuffles only the label messages and the pointer jumps, and each
     round's table cuts the lineage.
@@ -97,13 +97,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
             jumped = _bucketed_by_id(
                 stepped.join(parent, "label", "left")
-                .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")),
-                "labels", buckets, made)
+                .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                # One task writes each bucket, so a round leaves a file per bucket.
+                .repartition(buckets, "id"), "labels", buckets, made)
             changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
                        .where(F.col("label") != F.col("old")).limit(1).count())
             labels = jumped
             if changed == 0:
                 break
+        else:
+            raise RuntimeError(f"components not settled after {max_rounds} rounds")
         final = spark.read.parquet(f"{checkpoint_root(spark)}/{made[-1]}")
     finally:
         for name in made:
@@ -164,8 +167,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
             if round_no % check_every == 0:
                 change = ranks.agg(
                     F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
-                if change is not None and change < tolerance:
+                if change is None or change < tolerance:
                     break
+        else:
+            raise RuntimeError(f"ranks not settled after {max_rounds} rounds")
         final = spark.read.parquet(f"{checkpoint_root(spark)}/{made[-1]}")
     finally:
         # Drop the catalog entries this run made; the files stay in the checkpoint folder.

@@ -5,6 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venue_analytics.session import checkpoint_root
+
+
+def _numbered(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted over its partitions, each row with its partition and place there.
+
+    The places are stored in a checkpoint: range bounds are sampled anew for every plan
+    with other columns, so offsets counted in one plan would not fit rows placed by another.
+    """
+    checkpoint_root(df.sparkSession)
+    return (df.repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_local", F.monotonically_increasing_id()
+                        - F.shiftleft(F.col("_part").cast("long"), 33))
+            .checkpoint())
+
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``.
@@ -48,10 +64,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank") ->
     per partition, so broadcasting it is bounded by the partition count, not
     the data. ``order`` must be a total order (end it with a key).
     """
-    sorted_rows = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .withColumn("_part", F.spark_partition_id())
-                   .withColumn("_local", F.monotonically_increasing_id()
-                               - F.shiftleft(F.col("_part").cast("long"), 33)))
+    sorted_rows = _numbered(df, order)
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
@@ -74,11 +87,7 @@ def rank_within_groups(df: DataFrame, group: str, order: str, rank_name: str = "
     group) piece starts at the number of the group's rows in earlier
     partitions. ``(group, order)`` must be unique.
     """
-    sorted_rows = (df.repartitionByRange(F.col(group), F.col(order))
-                   .sortWithinPartitions(group, order)
-                   .withColumn("_part", F.spark_partition_id())
-                   .withColumn("_local", F.monotonically_increasing_id()
-                               - F.shiftleft(F.col("_part").cast("long"), 33)))
+    sorted_rows = _numbered(df, [F.col(group), F.col(order)])
     pieces = sorted_rows.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_rows"),
                                                      F.min("_local").alias("_first"))
     # One row per (partition, group) piece: a group spans at most every partition.

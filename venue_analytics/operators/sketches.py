@@ -7,9 +7,10 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from venue_analytics.operators.reviews import distinct_reviews
+from venue_analytics.session import checkpoint_root
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, alias: str,
@@ -55,7 +56,7 @@ def star_quantiles_by_city(business: DataFrame, review: DataFrame,
 
 
 _SUMMARY = StructType([StructField("key", StringType()), StructField("count", LongType()),
-                       StructField("rows", LongType())])
+                       StructField("rows", LongType()), StructField("total", BooleanType())])
 
 
 def _misra_gries(counters: int):
@@ -63,7 +64,7 @@ def _misra_gries(counters: int):
 
     Each kept count underestimates the key's true count in the partition by
     at most rows / (counters + 1). The partition's row count travels in the
-    ``rows`` column of every output row (and of one row with a NULL key).
+    ``rows`` column of every output row and marks one of them as ``total``.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,6 +81,7 @@ def _misra_gries(counters: int):
         out = pd.DataFrame({"key": list(table.keys()) + [None],
                             "count": list(table.values()) + [0]})
         out["rows"] = rows
+        out["total"] = [False] * len(table) + [True]
         yield out
 
     return summarise
@@ -97,8 +99,11 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, error: float = 0
     counters = int(1 / error) + 1
     summaries = (df.select(F.col(key).cast("string").alias("key"))
                  .mapInPandas(_misra_gries(counters), _SUMMARY))
+    # Both sums below read the stored summaries, so the rows are read once.
+    checkpoint_root(df.sparkSession)
+    summaries = summaries.checkpoint()
     merged = summaries.groupBy("key").agg(F.sum("count").alias("rows"))
-    total = (summaries.where(F.col("key").isNull()).agg(F.sum("rows"))).scalar()
+    total = summaries.where("total").agg(F.sum("rows")).scalar()
     return (merged.where(F.col("key").isNotNull()
                          & (F.col("rows") >= F.lit(share - error) * total))
             .select(F.col("key").alias(key), F.col("rows").cast("long"),

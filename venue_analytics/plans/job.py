@@ -14,17 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from venue_analytics.operators.business import business_dimension
-from venue_analytics.plans.reports import (business_table_profile, top_checkin_businesses,
+from venue_analytics.plans.reports import (CHECKIN_REPORT, REVIEW_REPORT, USER_REPORT,
+                                             business_table_profile, top_checkin_businesses,
                                            top_reviewed_businesses, top_users)
 from venue_analytics.session import build_session, scratch_path
 from venue_analytics.sources.exports import load_table
 from venue_analytics.sources.sinks import read_report_csv, report_is_complete, write_report_csv
 
-# Folder names of the three reports under the output root.
-USER_REPORT = "top50_users_friends_number"
-CHECKIN_REPORT = "top20_best_checkin_business"
-REVIEW_REPORT = "top20_business_good_reviewed"
-
 SUMMARY_SCHEMA = StructType([StructField("report", StringType()),
                              StructField("folder", StringType()),
                              StructField("rows", LongType())])

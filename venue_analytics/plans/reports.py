@@ -15,7 +15,14 @@ from venue_analytics.operators import checkins as chk
 from venue_analytics.operators import reviews as rev
 from venue_analytics.operators import users as usr
 from venue_analytics.operators.ranking import top_k
+from venue_analytics.session import scratch_path
 from venue_analytics.sources.exports import load_table
+from venue_analytics.sources.sinks import read_report_csv, write_report_csv
+
+# Folder names of the three reports under the output root.
+USER_REPORT = "top50_users_friends_number"
+CHECKIN_REPORT = "top20_best_checkin_business"
+REVIEW_REPORT = "top20_business_good_reviewed"
 
 CHECKIN_REPORT_COLUMNS = ["business_id", "name", "state", "city", "is_open",
                           "total_business_hours", "check_in_count", "latest_checkout",
@@ -164,9 +171,25 @@ def checkin_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return chk.checkin_leaderboard(chk.checkin_stats(_t(spark, root, "checkin")))
 
 
-def top_users_by_friends(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
-    """The ``k`` members with a review and the most friends, with vote and review totals."""
-    return top_users(_t(spark, root, "reviewer"), _t(spark, root, "review"), k)
+def _reported(spark: SparkSession, report: DataFrame, name: str,
+              output_root: str | None) -> DataFrame:
+    """Overwrite the report's CSV folder and return its rows in order.
+
+    ``output_root`` defaults to a fresh folder below the checkpoint root.
+    """
+    folder = f"{(output_root or scratch_path(spark, 'report')).rstrip('/')}/{name}.csv"
+    write_report_csv(report, folder)
+    return read_report_csv(spark, folder, report.schema)
+
+
+def top_users_by_friends(spark: SparkSession, root: str, k: int = 50,
+                         output_root: str | None = None) -> DataFrame:
+    """The ``k`` members with a review and the most friends, with vote and review totals.
+
+    The report is also written as a CSV folder.
+    """
+    report = top_users(_t(spark, root, "reviewer"), _t(spark, root, "review"), k)
+    return _reported(spark, report, USER_REPORT, output_root)
 
 
 def top_users_by_friends_ignoring_placeholders(spark: SparkSession, root: str,
@@ -177,10 +200,15 @@ def top_users_by_friends_ignoring_placeholders(spark: SparkSession, root: str,
 
 
 def top_businesses_by_checkins(spark: SparkSession, root: str, k: int = 20,
-                               min_hours: float = 40.0) -> DataFrame:
-    """The ``k`` open listings with ``min_hours``+ weekly hours and the most check-ins."""
+                               min_hours: float = 40.0,
+                               output_root: str | None = None) -> DataFrame:
+    """The ``k`` open listings with ``min_hours``+ weekly hours and the most check-ins.
+
+    The report is also written as a CSV folder.
+    """
     dimension = biz.business_dimension(_t(spark, root, "business"))
-    return top_checkin_businesses(dimension, _t(spark, root, "checkin"), k, min_hours)
+    report = top_checkin_businesses(dimension, _t(spark, root, "checkin"), k, min_hours)
+    return _reported(spark, report, CHECKIN_REPORT, output_root)
 
 
 def top_businesses_by_checkins_wrapped_hours(spark: SparkSession, root: str, k: int = 20,
@@ -190,7 +218,12 @@ def top_businesses_by_checkins_wrapped_hours(spark: SparkSession, root: str, k:
     return top_checkin_businesses(dimension, _t(spark, root, "checkin"), k, min_hours)
 
 
-def top_businesses_by_reviews(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The ``k`` listings with the most distinct reviews plus received rating value."""
+def top_businesses_by_reviews(spark: SparkSession, root: str, k: int = 20,
+                              output_root: str | None = None) -> DataFrame:
+    """The ``k`` listings with the most distinct reviews plus received rating value.
+
+    The report is also written as a CSV folder.
+    """
     dimension = biz.business_dimension(_t(spark, root, "business"))
-    return top_reviewed_businesses(dimension, _t(spark, root, "review"), k)
+    report = top_reviewed_businesses(dimension, _t(spark, root, "review"), k)
+    return _reported(spark, report, REVIEW_REPORT, output_root)

@@ -7,7 +7,7 @@ runs and Parquet scans prune columns and push filters down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,6 +15,9 @@ from venue_analytics.sources.schemas import SCHEMAS
 
 _CORRUPT = "_corrupt_record"
 
+#: Names under which some exports hold a column.
+OTHER_NAMES = {"member_since": "yelping_since"}
+
 # File name of each export in a JSON Lines drop, keyed by entity.
 EXPORT_FILES = {
     "business": "yelp_academic_dataset_business.json",
@@ -29,21 +32,31 @@ def read_export(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """Read one export with its declared schema.
 
     ``path`` may be a JSON Lines file or folder, or a Parquet file or folder
-    (chosen by a ``.parquet`` suffix). For JSON, a line that is not valid JSON,
-    or whose value does not fit its column's type, becomes a row of NULLs in
+    (chosen by a ``.parquet`` suffix). For JSON, a line that is blank or not valid
+    JSON, or whose value does not fit its column's type, becomes a row of NULLs in
     every column instead of failing the job or keeping half a row; extra
     fields are ignored and missing ones are NULL.
     """
     schema = SCHEMAS[entity]
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
-    with_corrupt = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType(), True)])
-    raw = (spark.read.schema(with_corrupt)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", _CORRUPT)
-           .json(path))
-    bad = F.col(_CORRUPT).isNotNull()
-    return raw.select([F.when(~bad, F.col(f.name)).alias(f.name) for f in schema.fields])
+    extra = [StructField(other, StringType()) for other in OTHER_NAMES.values()
+             if entity == "reviewer"]
+    whole = StructType([*schema, *extra, StructField(_CORRUPT, StringType())])
+    # Each line is parsed with the whole schema, so what a line gives does not depend on
+    # which columns a query reads; the options keep Spark from narrowing the schema.
+    parsed = F.from_json("value", whole, {"mode": "PERMISSIVE",
+                                          "columnNameOfCorruptRecord": _CORRUPT})
+    lines = spark.read.text(path).select(parsed.alias("line"))
+    good = F.col(f"line.{_CORRUPT}").isNull()
+
+    def field(name: str) -> Column:
+        value = F.col(f"line.{name}")
+        if entity == "reviewer" and name in OTHER_NAMES:
+            value = F.coalesce(value, F.col(f"line.{OTHER_NAMES[name]}"))
+        return F.when(good, value).alias(name)
+
+    return lines.select(*map(field, schema.names))
 
 
 def load_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
