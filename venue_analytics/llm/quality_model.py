@@ -1,16 +1,16 @@
 """A quality filter: perplexity under a Kneser-Ney model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model over bytes, with up to four
-bytes of context. All trusted texts are counted. Counts, continuation counts, discounts
-and interpolation weights are Spark aggregations and joins on the grams, spread by
-their hash. Documents are scored against one shard of the model at a time; a shard
+bytes of context. Counts, continuation counts, discounts and interpolation weights are
+Spark aggregations and joins on the grams, spread by their hash. Documents are scored against one shard of the model at a time; a shard
 holds a bounded number of grams, so each can be handed to every worker whatever the
 size of the model.
 
 Symbols, capitals, word lists and endless repetition read unlike trusted prose and cost
 more bits a byte. Short texts scatter more widely than long ones, so a text's excess over
 its language's median is weighted by the root of its length, and each language's
-threshold is a quantile of that excess over its trusted texts.
+threshold is a quantile of that excess over trusted texts. These are a fifth of all trusted
+texts, kept out of the model, since a model reads the texts it has counted more easily.
 """
 
 from __future__ import annotations
@@ -150,15 +150,18 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.998) -> DataF
 
     ``trusted`` holds the ``doc_id`` of trusted documents. ``perplexity`` is per byte.
     A text is kept if its excess is at most its language's ``quantile`` over trusted
-    texts; a language without any uses that of all trusted texts. An empty or NULL text has no perplexity and is not kept. Without trusted
+    texts, or that of all trusted texts if it is higher, as it can be where a language
+    has few; the limit is wider where few texts are trusted. An empty or NULL text has no perplexity and is not kept. Without trusted
     texts everything else is kept.
     """
     ready_for_texts(docs.sparkSession)
     docs = docs.select("doc_id", "lang", "text")
     trusted = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    model = kneser_ney(docs.join(trusted, "doc_id", "left_semi").where("text IS NOT NULL"))
+    judges = F.pmod(F.xxhash64("doc_id", F.lit("judge")), F.lit(5)) == 0
+    model = kneser_ney(docs.join(trusted.where(~judges), "doc_id", "left_semi")
+                       .where("text IS NOT NULL"))
     scored = saved(bits_of_texts(docs, model))
-    known = scored.join(trusted, "doc_id", "left_semi").where("n_bytes > 0")
+    known = scored.join(trusted.where(judges), "doc_id", "left_semi").where("n_bytes > 0")
     rate = F.col("bits") / F.col("n_bytes")
     # Documents count alike, so a few very long ones don't decide the median.
     usual = _with_total(known, F.percentile_approx(rate, F.lit(0.5), F.lit(10000)).alias("median"))
@@ -167,7 +170,9 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.998) -> DataF
                          F.percentile_approx("excess", F.lit(quantile), F.lit(10000))
                          .alias("limit"))
     judged = _beside(_beside(scored, usual), limits)
-    inside = F.coalesce(excess <= F.col("limit"), F.lit(True))
+    # The fewer texts a quantile rests on, the further beyond it good texts still lie.
+    margin = 1 + 10 / max(1, known.count()) ** 0.5
+    inside = F.coalesce(excess <= margin * F.greatest("limit", "limit_all"), F.lit(True))
     return judged.select(
         "doc_id", "lang", F.when(F.col("n_bytes") > 0, F.pow(F.lit(2.0), rate)).alias("perplexity"),
         F.when(F.col("n_bytes") > 0, excess).alias("excess"),
@@ -187,4 +192,5 @@ def _beside(rows: DataFrame, figures: DataFrame) -> DataFrame:
     own = figures.where("NOT every AND lang IS NOT NULL").select("lang", F.col(name).alias("_own"))
     every = figures.where("every").select(F.col(name).alias("_all"))
     return (rows.join(F.broadcast(own), "lang", "left").join(F.broadcast(every), how="left")
-            .withColumn(name, F.coalesce("_own", "_all")).drop("_own", "_all"))
+            .withColumn(name, F.coalesce("_own", "_all")).drop("_own")
+            .withColumnRenamed("_all", f"{name}_all"))
