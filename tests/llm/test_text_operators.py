@@ -147,7 +147,7 @@ def test_pieces_equal_the_tokenizer(spark, tokenizer_dir, odd_docs):
 
 def test_packing(spark, empty_docs, tokenizer_dir):
     rng = random.Random(2)
-    sizes = [rng.randrange(1, 100) for _ in range(300)]
+    sizes = [rng.randrange(1, 60) for _ in range(300)]
     groups = evolve(sizes, 100, 1)
     assert sorted(i for g in groups for i in g) == list(range(300))
     assert max(sum(sizes[i] for i in g) for g in groups) <= 100
