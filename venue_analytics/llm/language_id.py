@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -78,9 +79,13 @@ def train(labelled: DataFrame, texts_per_language: int) -> dict[str, BackoffMode
 
     counted = (labelled.where(draw < share[F.col("lang")]).select("lang", "text")
                .mapInPandas(count, "lang string, gram bigint, n bigint")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    return {lang: context_tree(rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy())
-            for lang, rows in counted.groupby("lang")}
+               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
+    trees = {}
+    for lang in counted.column("lang").unique().to_pylist():
+        rows = counted.filter(pc.equal(counted.column("lang"), lang))
+        trees[lang] = context_tree(rows.column("gram").to_numpy().view(np.uint64),
+                                   rows.column("n").to_numpy())
+    return trees
 
 
 def identify(docs: DataFrame, models: dict[str, BackoffModel],

@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,13 +93,19 @@ def kneser_ney(texts: DataFrame) -> DataFrame:
     return saved(reduce(DataFrame.unionByName, rows))
 
 
-def _backoff_model(rows: pd.DataFrame) -> BackoffModel:
-    tables: dict[bool, dict] = {True: {}, False: {}}
-    for (seen, length), part in rows.groupby(["seen", "length"]):
-        part = part.sort_values("gram")
-        tables[seen][length] = (part["gram"].to_numpy().view(np.uint64),
-                                part["bits"].to_numpy(np.float32))
-    return BackoffModel(tables[True], tables[False])
+def _backoff_model(rows: DataFrame) -> BackoffModel:
+    """The rows of one shard on the driver, as flat arrays to keep its memory low."""
+    found = rows.select(F.when(F.col("seen"), F.col("length")).otherwise(-F.col("length") - 1)
+                        .cast("tinyint").alias("kind"), "gram", F.col("bits").cast("float")).toArrow()
+    kind, gram, bits = (found.column(c).to_numpy() for c in ("kind", "gram", "bits"))
+    seen, escape = {}, {}
+    for k in range(ORDER + 1):
+        for table, code in ((seen, k), (escape, -k - 1)):
+            at = (kind == code).nonzero()[0]
+            at = at[np.argsort(gram[at])]
+            if len(at):
+                table[k] = gram[at].view(np.uint64), bits[at]
+    return BackoffModel(seen, escape)
 
 
 def bits_of_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
@@ -116,7 +121,7 @@ def bits_of_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
     everywhere = F.col("length") == F.when(F.col("seen"), 1).otherwise(0)
     parts = []
     for shard in range(min(shards, 256)):
-        rows = model.where(everywhere | (before_last % shards == shard)).toPandas()
+        rows = model.where(everywhere | (before_last % shards == shard))
         shared = spark.sparkContext.broadcast(_backoff_model(rows))
 
         def score(batches: Iterator[pa.RecordBatch], shard: int = shard,
