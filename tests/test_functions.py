@@ -98,6 +98,18 @@ def test_flags_match_python_literals(spark):
         assert flags == _python_flags(text), text
 
 
+def test_flags_follow_python_syntax(spark):
+    texts = ["{'a': true}", "{'a': null}", "{'a': True} {'b': True}", "{'a': True,}", "{,}", "{}",
+             "{'a': (True), 'b': True}", "{'a': +1}", "{'a': True, 'a': False}", "{'a': (True,)}",
+             "{'a': False, 'b': True, 'a': True}", "{'a' : {'b': (1, [True])}, 'c':1.0}", "{'a'}",
+             "{'a': 01}", "{'it\\'s': True}", "{'a': '}', 'b': True}", "{'a': True 'b': True}",
+             "{'a': 'x: True', \"b\": 1e0}", "{'" + "long " * 20000 + "': True}"]
+    df = spark.createDataFrame([(t,) for t in [*texts, "{1: True}"]], "raw string")
+    *got, number = [r[0] for r in df.select(nested_true_flags(F.col("raw"))).collect()]
+    assert got == [_python_flags(t) for t in texts]
+    assert number == "1"
+
+
 CLOCK_CASES = [
     ("9:0-17:0", "09:00", "17:00", 8.0, 8.0),
     ("8:30-18:15", "08:30", "18:15", 9.75, 9.75),

@@ -27,6 +27,17 @@ def test_upsert_is_order_independent_and_idempotent(spark, sf001):
         assert ok, why
 
 
+def test_upsert_compares_the_order_in_its_own_type(spark):
+    days = spark.createDataFrame([("a", 1, "2021-02-01"), ("a", 2, "2021-10-01")],
+                                 "id string, v int, day string")
+    large = spark.createDataFrame([("a", 1, 2 ** 62), ("a", 2, 2 ** 62 + 1)],
+                                  "id string, v int, day bigint")
+    current = spark.createDataFrame([("a", 0), ("b", 0)], "id string, v int")
+    for batches in (days, large):
+        rows = upsert_by_key(current, batches, "id", "day").collect()
+        assert sorted(map(tuple, rows)) == [("a", 2), ("b", 0)]
+
+
 def test_upsert_replaces_by_key(spark):
     current = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     batches = spark.createDataFrame([("a", 10, 2), ("c", 3, 1), ("a", 5, 1)],

@@ -27,41 +27,63 @@ def looks_like_dict(raw: Column) -> Column:
     return raw.startswith("{") & raw.endswith("}")
 
 
-def _python_dict_to_json(raw: Column) -> Column:
-    """Rewrite Python dict text into JSON the JSON reader accepts.
-
-    String prefixes ``u`` (before ``'`` or ``"``) at the start of a key or value are dropped, and the
-    bare constants ``True``, ``False`` and ``None`` in value position become
-    ``true``, ``false`` and ``null`` (also inside lists). Single-quoted strings
-    are accepted by the JSON reader as they are; the rewrite may touch the
-    inside of a string, which never changes whether that value equals True.
-    """
-    text = F.regexp_replace(raw, r"([{,:\[]\s*)u(['\"])", "$1$2")
-    for python_name, json_name in (("True", "true"), ("False", "false"), ("None", "null")):
-        text = F.regexp_replace(text, rf"([:,\[]\s*){python_name}(?=\s*[,}}\]])",
-                                f"$1{json_name}")
-    return text
+# Python literals as regular expressions. Quantifiers are possessive, so long texts neither
+# backtrack nor fill the stack.
+_STRING = r"""[uU]?(?:'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'|"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+")"""
+_NUMBER = r"[+-]?(?:(?:\d+\.\d*|\.\d+)(?:[eE][+-]?\d+)?|\d+[eE][+-]?\d+|0+|[1-9]\d*)"
+_ATOM = rf"(?:{_STRING}|{_NUMBER}|True|False|None)"
+#: How deep lists, tuples and dicts may be nested in a dict's values.
+_DEPTH = 4
+
+
+def _items(item: str, close: str) -> str:
+    """Any number of items up to ``close``, with commas between and perhaps after them."""
+    return rf"\s*(?:{item}\s*(?:,\s*|(?={close})))*+{close}"
+
+
+def _value(depth: int) -> str:
+    if not depth:
+        return _ATOM
+    inner = _value(depth - 1)
+    pairs = _items(rf"{_ATOM}\s*:\s*{inner}", r"\}")
+    return (rf"(?:{_ATOM}|\[{_items(inner, r'\]')}|\({_items(inner, r'\)')}"
+            rf"|\{{{pairs}|\{{{_items(_ATOM, r'\}')})")
+
+
+_PAIR = rf"({_ATOM})\s*:\s*({_value(_DEPTH)})"
+_DICT = rf"^\{{{_items(_PAIR, r'\}')}\z"
+
+
+def _key_text(key: Column) -> Column:
+    """A key as ``str`` shows it: strings without quotes, anything else as written."""
+    inner = F.regexp_replace(key, r"""^[uU]?(['"])([\s\S]*)\1\z""", "$2")
+    return F.regexp_replace(inner, r"""\\(['"\\])""", "$1")
 
 
 def _equals_true(value: Column) -> Column:
-    """Python's ``value == True`` for a parsed literal: true, or a number equal to 1."""
-    kind = F.schema_of_variant(value)
-    is_bool = kind == F.lit("BOOLEAN")
-    is_number = (kind == F.lit("BIGINT")) | kind.startswith("DECIMAL") | (kind == F.lit("DOUBLE"))
-    as_double = F.try_variant_get(value, "$", "double")
-    return F.coalesce((is_bool | is_number) & (as_double == F.lit(1.0)), F.lit(False))
+    """Python's ``value == True`` for a literal's text: true, or a number equal to 1."""
+    bare = F.regexp_replace(value, r"^[(\s]+|[)\s]+\z", "")
+    return F.coalesce((bare == "True") | (bare.try_cast("double") == F.lit(1.0)), F.lit(False))
 
 
 def nested_true_flags(raw: Column) -> Column:
     """Keys of a dict-text value whose value equals True, comma-joined in source order.
 
-    Returns ``''`` for a dict with no such key and NULL when the value is not
-    wrapped in braces or does not parse (for example truncated text).
-    Nested dicts, strings such as ``'true'`` and ``None`` are not True.
+    The text is read by Python's rules: a comma may follow the last entry, values may stand
+    in parentheses, and a repeated key keeps its first place and its last value. Returns
+    ``''`` for a dict with no such key and NULL when the value is not wrapped in braces or
+    is no dict (for example truncated text). Nested dicts, strings such as ``'true'`` and
+    ``None`` are not True.
     """
-    parsed = F.from_json(_python_dict_to_json(raw), "map<string,variant>")
-    true_keys = F.map_keys(F.map_filter(parsed, lambda _k, v: _equals_true(v)))
-    return F.when(looks_like_dict(raw), F.array_join(true_keys, ","))
+    keys = F.transform(F.regexp_extract_all(raw, F.lit(_PAIR), F.lit(1)), _key_text)
+    values = F.regexp_extract_all(raw, F.lit(_PAIR), F.lit(2))
+
+    def last_is_true(key: Column) -> Column:
+        place = F.size(keys) - F.array_position(F.reverse(keys), key)
+        return _equals_true(F.get(values, place.cast("int")))
+
+    found = F.array_join(F.filter(F.array_distinct(keys), last_is_true), ",")
+    return F.when(looks_like_dict(raw) & F.regexp_like(raw, F.lit(_DICT)), found)
 
 
 def attribute_label(key: Column, flags: Column) -> Column:

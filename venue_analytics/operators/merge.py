@@ -20,15 +20,17 @@ def upsert_by_key(current: DataFrame | None, batches: DataFrame, key: str, order
     A row of a later batch replaces the current row with the same key, and
     keys seen for the first time are inserted. All batches are applied in one
     aggregation: the surviving row of a key is the one with the greatest
-    ``order`` (the current table counts as order -infinity), which is what
-    applying them one after another gives. Re-applying a batch whose rows
+    ``order``, compared in its own type (the current table comes before all
+    batches), which is what applying them one after another gives. Re-applying a batch whose rows
     equal the current ones changes nothing.
     """
     columns = [c for c in batches.columns if c != order]
-    incoming = batches.select(*columns, F.col(order).cast("double").alias("_order"))
+    incoming = batches.select(
+        *columns, F.struct(F.lit(1).alias("batch"), F.col(order).alias("at")).alias("_order"))
     if current is not None:
-        incoming = current.select(*columns, F.lit(float("-inf")).alias("_order")) \
-            .unionByName(incoming)
+        before = F.struct(F.lit(0).alias("batch"),
+                          F.lit(None).cast(batches.schema[order].dataType).alias("at"))
+        incoming = current.select(*columns, before.alias("_order")).unionByName(incoming)
     latest = (incoming.groupBy(key)
               .agg(F.max_by(F.struct(*columns), F.col("_order")).alias("_row")))
     return latest.select("_row.*")
