@@ -266,6 +266,21 @@ def test_page_texts(spark):
     assert text[3] == "Head 3 Body bold & 3 more text 3" and text[23] == "deep"
 
 
+def test_pages_keep_all_paragraphs_without_an_article_element(spark):
+    """The shortest page has one long paragraph; a second layout is on a few pages only."""
+    def page(i: int, words: int, layout: str) -> str:
+        return (f"<body><div class={layout}><div>Site of {layout}</div><div><h1>Head {i}</h1>"
+                f"<p>{'long ' * words}{i}</p><p>short {i}</p><p>end {i}</p>"
+                f"<form>send</form></div></div></body>")
+
+    rows = [(i, "http://a.example/", page(i, 60 if i == 0 else 80 + i, "wide" if i < 40 else "slim"))
+            for i in range(44)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for r in page_texts(pages).collect():
+        i = r["page_id"]
+        assert r["text"] == f"Head {i} {'long ' * (60 if i == 0 else 80 + i)}{i} short {i} end {i}"
+
+
 def test_transducer_equals_the_library(tokenizer_dir, odd_docs, empty_docs):
     file = os.path.join(tokenizer_dir, queries.PIECE_MODEL)
     model = open(file, "rb").read()

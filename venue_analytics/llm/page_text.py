@@ -1,34 +1,30 @@
-"""The main text of web pages, by wrappers induced from pages of the same host.
-
-A few pages of each host are aligned by simple tree matching. Text that stands in the same
-place on nearly all of them is the host's template; all other places are slots. The block
-that holds most of what fills the slots is the host's content block. Every page is aligned
-with its host's template: the slots of its content block are the text, but for those that
-by their element or name hold navigation, adverts, forms, comments and the like. Text within
-an article element is never taken for template, since pages that repeat each other's
-articles would lose them. A page of a host with too few pages is its own template.
+"""The main text of web pages, without the templates of their hosts.
+
+A text's place is the chain of elements around it, with their names. Texts are counted by
+place over all pages of a host: one that stands in the same place on nearly all pages that
+have the place is the host's template. The main text of a page is all the rest, but for
+blocks that by their element or name hold navigation, adverts, forms, comments and the like.
+Text within an article element is never taken for template, since pages that repeat each
+other's articles would lose them. A place on too few pages proves nothing, and its texts stay.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Container, Iterator
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venue_analytics.llm.page_tree import Block, matched_blocks, read_page
-from venue_analytics.llm.tables import ready_for_texts
+from venue_analytics.llm.page_tree import Block, read_page
+from venue_analytics.llm.tables import ready_for_texts, written
 
-#: Pages of a host that its wrapper is induced from, the shortest of as many random parts.
-EXAMPLES = 8
-#: Share of the other examples that must repeat a text for it to be template.
+#: Share of the pages with a place that must repeat a text there for it to be template.
 CONSTANT = 0.8
-#: Share of a block's text that one of its blocks must hold for the search to go on there.
-MOST = 0.8
+#: Different pages that must have a text in the same place for it to be template.
+FEWEST = 3
 
 ARTICLE = {"article", "main"}
 LEFT_OUT = set("nav footer aside form button select dialog menu figure head".split())
@@ -49,105 +45,75 @@ def _left_out(block: Block, inside: bool) -> bool:
             and (block.label in OUTSIDE_ONLY or bool(block.names & OUTSIDE_ONLY)))
 
 
-def slots(block: Block, fixed: set[int], inside: bool = False) -> list[Block]:
-    """The runs of text below a block that are neither template nor left out, in page order.
+def _key(*parts: object) -> int:
+    """A number that is the same in every process."""
+    digest = blake2b("\0".join(map(str, parts)).encode("utf-8", "surrogatepass"), digest_size=8)
+    return int.from_bytes(digest.digest(), "little", signed=True)
 
-    ``fixed`` has the ids of the template's texts. Outside an article, runs made mostly of
-    links are menus.
-    """
-    if block.label == "#text":
-        menu = 2 * block.linked > len(block.text)
-        return [block] if inside or not menu and id(block) not in fixed else []
-    if _left_out(block, inside):
-        return []
-    inside = inside or block.label in ARTICLE
-    return [s for b in block.blocks for s in slots(b, fixed, inside)]
-
-
-def content_block(page: Block, fixed: set[int]) -> Block:
-    """The block that holds the article: an article element around most of the slots' text,
-    or else the largest block around it that has no template or left-out parts."""
 
-    def weight(block: Block, inside: bool) -> int:
-        return sum(len(s.text) for s in slots(block, fixed, inside))
+def slots(block: Block, place: int = 0, inside: bool = False) -> Iterator[tuple[str, int | None]]:
+    """The runs of text below a block that are not left out, in page order, with their places.
 
-    path, inside = [page], False
-    while path[-1].blocks:
-        block = path[-1]
-        inside = inside or block.label in ARTICLE
-        weights = [weight(b, inside) for b in block.blocks]
-        if max(weights) < MOST * sum(weights) or not sum(weights):
-            break
-        path.append(block.blocks[weights.index(max(weights))])
-    articles = [b for b in path if b.label in ARTICLE]
-    if articles:
-        return articles[-1]
-    best = path.pop()
-    while path and all(b is best or _all_slots(b, fixed) for b in path[-1].blocks):
-        best = path.pop()
-    return best
-
-
-def _all_slots(block: Block, fixed: set[int]) -> bool:
+    Text inside an article has no place. Outside, runs made mostly of links are menus.
+    """
     if block.label == "#text":
-        return bool(slots(block, fixed))
-    return not _left_out(block, False) and all(_all_slots(b, fixed) for b in block.blocks)
-
-
-def _packed(block: Block, constant: set[int], content: Block) -> list:
-    return [block.label, sorted(block.names), block.text if id(block) in constant else "",
-            int(block is content), [_packed(b, constant, content) for b in block.blocks]]
-
+        if inside or 2 * block.linked <= len(block.text):
+            yield block.text, None if inside else place
+    elif not _left_out(block, inside):
+        inside = inside or block.label in ARTICLE
+        place = place if inside else _key(place, block.label, *sorted(block.names))
+        for b in block.blocks:
+            yield from slots(b, place, inside)
 
-def _unpacked(packed: list, content: list[Block]) -> Block:
-    label, names, text, chosen, blocks = packed
-    block = Block(label, frozenset(names), text, 0, [_unpacked(b, content) for b in blocks])
-    if chosen:
-        content.append(block)
-    return block
 
+def places(source: str | None) -> set[tuple[int, int]]:
+    """The places of a page that can hold template, each with the key of a text there."""
+    return {(place, _key(place, text)) for text, place in slots(read_page(source))
+            if place is not None}
 
-def induce(pages: list[str]) -> str | None:
-    """The template of a host's pages as JSON: a tree with the constant texts filled in and
-    the content block marked.
 
-    None if there are fewer than three different pages, which prove nothing.
-    """
-    trees = [read_page(p) for p in sorted(set(pages), key=lambda p: (len(p), p))]
-    if len(trees) < 3:
-        return None
-    first, repeats = trees[0], {}
-    for other in trees[1:]:
-        for a, b in matched_blocks(first, other):
-            if a.text and a.text == b.text:
-                repeats[id(a)] = repeats.get(id(a), 0) + 1
-    constant = {k for k, n in repeats.items() if n >= CONSTANT * (len(trees) - 1)}
-    return json.dumps(_packed(first, constant, content_block(first, constant)))
+def induce(pages: list[str]) -> set[int]:
+    """The template of one host's pages: the keys of its texts."""
+    found = [places(p) for p in set(pages)]
+    having = Counter(place for page in found for place in {place for place, _ in page})
+    texts = Counter(text for page in found for text in page)
+    return {key for (place, key), n in texts.items()
+            if n >= max(FEWEST, CONSTANT * having[place])}
 
 
-@lru_cache(maxsize=256)
-def _template(wrapper: str) -> tuple[Block, Block]:
-    content: list[Block] = []
-    tree = _unpacked(json.loads(wrapper), content)
-    return tree, content[0]
+def main_text(source: str | None, template: Container[int] = ()) -> str:
+    """All text of a page that is neither template nor left out, joined by a space."""
+    return " ".join(text for text, place in slots(read_page(source))
+                    if place is None or _key(place, text) not in template)
 
 
-def main_text(source: str | None, wrapper: str | None = None) -> str:
-    """The article of a page: the slots of its content block in order, joined by a space.
+def _template_texts(pages: DataFrame) -> DataFrame:
+    """``page, template``: the keys of the template's texts on each page that has any.
 
-    A page that lacks its host's content block is taken as its own template.
+    Counts as ``induce`` does, for all hosts at once. ``page`` is a hash of host and source,
+    so copies of a page count once.
     """
-    page, fixed, content = read_page(source), set(), None
-    if wrapper:
-        tree, marked = _template(wrapper)
-        for a, b in matched_blocks(tree, page):
-            if a is marked:
-                content = b
-            elif a.text and a.text == b.text:
-                fixed.add(id(b))
-    content = content or content_block(page, fixed)
-    inside = content.label in ARTICLE
-    return " ".join(s.text for b in content.blocks or [content] for s in slots(b, fixed, inside))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(page, host, *found) for page, host, source in
+                    zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html")))
+                    for found in places(source)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 4)],
+                ["page", "host", "place", "key"])
+
+    found = written(pages.where("html IS NOT NULL")
+                    .select("page", F.xxhash64("host").alias("host"), "html")
+                    .mapInArrow(find, "page bigint, host bigint, place bigint, key bigint")
+                    .distinct())
+    having = (found.select("page", "host", "place").distinct()
+              .groupBy("host", "place").agg(F.count(F.lit(1)).alias("having")))
+    template = (found.groupBy("host", "place", "key").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= FEWEST).join(having, ["host", "place"])
+                .where(F.col("n") >= CONSTANT * F.col("having")))
+    return (found.join(template, ["host", "place", "key"], "left_semi")
+            .groupBy("page").agg(F.collect_list("key").alias("template")))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -156,29 +122,20 @@ def page_texts(pages: DataFrame) -> DataFrame:
     Pages whose URL names no host count as one host's.
     """
     ready_for_texts(pages.sparkSession)
-    pages = pages.select("page_id", "url", "html", F.coalesce(F.lower(
-        F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host"))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(EXAMPLES))
-    chosen = (pages.where("html IS NOT NULL").groupBy("host", part.alias("part"))
-              .agg(F.min(F.struct(F.length("html").alias("size"), "page_id")).alias("best"))
-              .select("host", F.col("best.page_id").alias("page_id")))
-
-    def wrap(key: tuple, examples: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [key[0]], "wrapper": [induce(examples["html"].tolist())]})
-
-    wrappers = (pages.select("host", "page_id", "html").join(chosen, ["host", "page_id"])
-                .groupBy("host").applyInPandas(wrap, "host string, wrapper string")
-                .where("wrapper IS NOT NULL"))
+    host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
+    pages = (pages.select("page_id", "url", "html", host.alias("host"))
+             .withColumn("page", F.xxhash64("host", "html")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py(), w.as_py())
-                     for h, w in zip(batch.column("html"), batch.column("wrapper"))]
+            texts = [main_text(h.as_py(), frozenset(t.as_py() or ()))
+                     for h, t in zip(batch.column("html"), batch.column("template"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
+    return (pages.join(_template_texts(pages), "page", "left")
+            .select("page_id", "url", "html", "template")
             .mapInArrow(extract, f"page_id {kind}, url string, text string, n_chars bigint"))

@@ -1,4 +1,4 @@
-"""Web pages as trees of blocks, read leniently, and the alignment of two such trees."""
+"""Web pages as trees of blocks, read leniently."""
 
 from __future__ import annotations
 
@@ -119,42 +119,3 @@ def read_page(source: str | None) -> Block:
     page.add_text(source[at:])
     page.end_text()
     return page.root
-
-
-def _match(a: Block, b: Block) -> tuple[int, list]:
-    """Size of the largest matching of two equally labelled trees, and its pairs, nested."""
-    if a.label == "#text":
-        return 1 + (a.text == b.text), [(a, b)]
-    rows = [[0] * (len(b.blocks) + 1)]
-    inner = {}
-    for i, x in enumerate(a.blocks):
-        row, above = [0], rows[-1]
-        for j, y in enumerate(b.blocks):
-            best = max(above[j + 1], row[j])
-            if x.label == y.label and x.names == y.names:
-                inner[i, j] = _match(x, y)
-                best = max(best, above[j] + inner[i, j][0])
-            row.append(best)
-        rows.append(row)
-    pairs: list = [(a, b)]
-    i, j = len(a.blocks), len(b.blocks)
-    while i and j:
-        if rows[i][j] == rows[i - 1][j]:
-            i -= 1
-        elif rows[i][j] == rows[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append(inner[i, j][1])
-    return rows[-1][-1] + 1, pairs
-
-
-def matched_blocks(a: Block, b: Block) -> list[tuple[Block, Block]]:
-    """The blocks that simple tree matching pairs up: it keeps the order of siblings and
-    never matches blocks whose parents don't match."""
-    found, todo = [], [_match(a, b)[1]] if a.label == b.label else []
-    while todo:
-        head, *inner = todo.pop()
-        found.append(head)
-        todo += inner
-    return found
