@@ -281,6 +281,15 @@ def test_pages_keep_all_paragraphs_without_an_article_element(spark):
         assert r["text"] == f"Head {i} {'long ' * (60 if i == 0 else 80 + i)}{i} short {i} end {i}"
 
 
+def test_pages_lose_no_text_for_a_word_in_a_name():
+    inner = ("<h2 id='how-to-search'>a</h2><section id=sharing>b</section><figure><table><tr><td>c</table>"
+             "<figcaption>d</figcaption></figure><div class='comment-list'>no</div><div class=ad>no</div>"
+             "<nav>no</nav><form>no</form><p>e")
+    for tag in ("article class='post tag-search category-advertising'", "main", "div class='tag-search'"):
+        page = f"<body class=has-sidebar><div class='site-footer'>no</div><{tag}>{inner}</{tag.split()[0]}>"
+        assert main_text(page) == "a b c d e"
+
+
 def test_transducer_equals_the_library(tokenizer_dir, odd_docs, empty_docs):
     file = os.path.join(tokenizer_dir, queries.PIECE_MODEL)
     model = open(file, "rb").read()

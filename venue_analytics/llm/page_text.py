@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Container, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -27,22 +28,48 @@ CONSTANT = 0.8
 FEWEST = 3
 
 ARTICLE = {"article", "main"}
-LEFT_OUT = set("nav footer aside form button select dialog menu figure head".split())
-#: Words in class, id or role that mark a block as not part of the article.
+#: Left out wherever they stand, by element and by name: menus, forms, adverts and comments.
+LEFT_OUT = set("nav form button select menu".split())
 LEFT_OUT_NAMES = set("""
-ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion
-cookie cookies consent notice notices popup modal overlay hidden
-nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar sidebar aside
-footer copyright comment comments reply replies disqus respond
-form newsletter subscribe signup login search share sharing social related recommended widget
+ad ads advert adverts advertisement advertisements advertising adsbygoogle banner sponsor sponsored
+promo promotion comment comments reply replies disqus respond
+form newsletter subscribe signup login search
+nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
 """.split())
-#: These hold the title if they are inside an article, and the site's name outside.
-OUTSIDE_ONLY = {"header", "masthead", "topbar"}
+#: Left out only outside an article, where they are the site's and not the text's.
+OUTSIDE_ONLY = set("head header footer aside dialog".split())
+OUTSIDE_ONLY_NAMES = set("""
+header masthead topbar cookie cookies consent notice notices popup modal overlay hidden
+sidebar aside footer copyright share sharing social related recommended widget
+""".split())
+#: Words that a name can have besides and still name the same thing, as in comment-list.
+FILLING = set("""
+area bar block body bottom box container inner item left links list main outer post primary right
+secondary section site slot top unit wrap wrapper
+""".split())
+#: Their names tell what the text is about, not what part of the page they are.
+NAMED_BY_TOPIC = ARTICLE | {"html", "body"}
+#: Their ids are targets of links, made from the words of a heading.
+LINK_TARGETS = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+
+
+@lru_cache(maxsize=10_000)
+def _tells(name: str, inside: bool) -> bool:
+    """Whether a whole name, not just a word in it, says that a block is to be left out."""
+    if name == "post-header":  # holds the title
+        return False
+    words = {w for w in name.split("-") if len(w) > 1} - FILLING
+    return bool(words) and words <= (LEFT_OUT_NAMES if inside
+                                     else LEFT_OUT_NAMES | OUTSIDE_ONLY_NAMES)
 
 
 def _left_out(block: Block, inside: bool) -> bool:
-    return (block.label in LEFT_OUT or bool(block.names & LEFT_OUT_NAMES) or not inside
-            and (block.label in OUTSIDE_ONLY or bool(block.names & OUTSIDE_ONLY)))
+    if block.label in LEFT_OUT or not inside and block.label in OUTSIDE_ONLY:
+        return True
+    if block.label in NAMED_BY_TOPIC:
+        return False
+    ids = frozenset() if inside or block.label in LINK_TARGETS else block.ids
+    return any(_tells(name, inside) for name in block.names | ids)
 
 
 def _key(*parts: object) -> int:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|"
                     r"[^'\">])*)>", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none", re.I)
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
@@ -26,10 +26,14 @@ DEEPEST = 150
 
 @dataclass
 class Block:
-    """An element with its blocks in order, or (label ``#text``) a run of text."""
+    """An element with its blocks in order, or (label ``#text``) a run of text.
+
+    ``names`` are its classes and role, each as its words joined by hyphens; ``ids`` is its id.
+    """
 
     label: str
     names: frozenset[str] = frozenset()
+    ids: frozenset[str] = frozenset()
     text: str = ""
     linked: int = 0
     blocks: list[Block] = field(default_factory=list)
@@ -71,12 +75,15 @@ class _Builder:
             self.close(CLOSES[tag])
         if tag in VOID or len(self.open) > DEEPEST:
             return
-        names = {word for found in _NAMES.findall(attributes)
-                 for word in re.split(r"[^a-z]+", "".join(found).lower()) if word}
+        names, ids = set(), set()
+        for kind, *value in _NAMES.findall(attributes):
+            (ids if kind.lower() == "id" else names).update(
+                name for word in "".join(value).lower().split()
+                if (name := re.sub(r"[^a-z]+", "-", word).strip("-")))
         if attributes and _HIDDEN.search(re.sub(r"=\s*\"[^\"]*\"", lambda m: m[0] if "none" in m[0]
                                                 else "", attributes)):
             names.add("hidden")
-        self.open.append(Block(tag, frozenset(names)))
+        self.open.append(Block(tag, frozenset(names), frozenset(ids)))
         self.open[-2].blocks.append(self.open[-1])
 
     def end(self, tag: str) -> None:
