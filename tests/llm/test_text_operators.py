@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from venue_analytics.llm import queries
 from venue_analytics.llm.kd_shards import shard_documents
 from venue_analytics.llm.language_id import held_out, identify, train
-from venue_analytics.llm.license_scan import scan_licenses
+from venue_analytics.llm.license_scan import NOTICES, scan_licenses
 from venue_analytics.llm.near_dedup import (estimated_jaccard, near_duplicates, registers)
 from venue_analytics.llm.packing import evolve, pack
 from venue_analytics.llm.page_text import induce, main_text, page_texts
@@ -246,6 +246,27 @@ def test_licenses(spark, odd_docs, empty_docs):
     assert scan_licenses(empty_docs).count() == 0
 
 
+def test_licenses_side_by_side(spark):
+    """Wherever two notices fall in the windows both are found, and nothing else."""
+    texts = {"GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+             "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+             "BSD": NOTICES["BSD"][0], "MIT": NOTICES["MIT"][2]}
+    groups = [("GPL-2.0", "GPL-3.0"), ("BSD", "MIT"), ("GPL-2.0",), ("GPL-3.0",)]
+    rows = [(100 * k + i, "word " * i + " ".join(texts[n] for n in names) + " word" * 40)
+            for k, names in enumerate(groups) for i in range(64)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert r["licenses"] == sorted(groups[r["doc_id"] // 100])
+
+
+def test_every_notice_is_found_as_its_own_license(spark):
+    rows = [(name, f"{_prose(1)} {text} {_prose(2)}") for name, texts in NOTICES.items() for text in texts]
+    assert {"LGPL-2.1", "AGPL-3.0", "ISC", "EPL-2.0", "CC0-1.0"} <= set(NOTICES)
+    for r in scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect():
+        assert r["licenses"] == [r["doc_id"]]
+
+
 def _page(i: int) -> str:
     return (f"<html><head><title>t</title><script>var a='<p>';</script></head><body><div>Our site</div>"
             f"<div><a href=x>one {i}</a> <a href=y>two</a></div><div><h1>Head {i}</h1><p>Body <b>bo</b>ld "

@@ -7,6 +7,9 @@ Windows are at most about four times as long as the notice they look for, so a w
 that holds most of a notice shares at least a sixth of the union of shingles, and with
 ``BANDS`` bands at least one agrees with a chance of over 0.99999. Only windows that hold
 a shingle of some notice are hashed at all; no other could share a band.
+
+A window reports every notice it holds. Licenses word their notices alike, so one is passed
+over where another explains all its shingles and is held more fully there.
 """
 
 from __future__ import annotations
@@ -18,6 +21,22 @@ SPAN = 3
 BANDS = 72
 CONTAINED = 0.8
 
+
+def _gnu(name: str, version: str) -> list[str]:
+    return [f"This work is licensed under the GNU {name}, version {version}.",
+            f"Licensed under the GNU {name}, version {version}.",
+            f"under the terms of the GNU {name} as published by the Free Software Foundation, "
+            f"either version {version} of the License"]
+
+
+def _eclipse(version: str) -> list[str]:
+    return [f"Licensed under the Eclipse Public License, version {version}.",
+            "This program and the accompanying materials are made available under the terms of "
+            f"the Eclipse Public License v{version}",
+            "This program and the accompanying materials are made available under the terms of "
+            f"the Eclipse Public License {version}"]
+
+
 #: Public license notices, as they stand in documents and file headers.
 NOTICES = {
     "MIT": [
@@ -27,19 +46,24 @@ NOTICES = {
         "software and associated documentation files, to deal in the Software without "
         "restriction",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+        "or without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
     ],
-    "GPL-2.0": [
-        "This work is licensed under the GNU General Public License, version 2.",
-        "under the terms of the GNU General Public License as published by the Free Software "
-        "Foundation; either version 2 of the License",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "under the terms of the GNU General Public License as published by the Free Software "
-        "Foundation, either version 3 of the License",
-    ],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "EPL-1.0": _eclipse("1.0"),
+    "EPL-2.0": _eclipse("2.0"),
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
@@ -48,6 +72,12 @@ NOTICES = {
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or "
+        "neighboring rights to this work",
+    ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
@@ -96,26 +126,35 @@ def _found(shingles: Column, notices: list[dict], window: int) -> Column:
     windows = F.filter(F.transform(places, lambda at: F.struct(
         at.alias("at"), F.slice(shingles, at + 1, window).alias("s"))),
         lambda w: F.exists(w["s"], lambda s: s.isin(known)))
+    # A window can cut a notice just before the word that tells it from another, so
+    # notices are compared on the window with half of each neighbour.
     hashed = F.transform(windows, lambda w: F.struct(
-        w["at"].alias("at"), w["s"].alias("s"), _bands(w["s"]).alias("b")))
+        w["at"].alias("at"), w["s"].alias("s"), _bands(w["s"]).alias("b"),
+        F.slice(shingles, F.greatest(w["at"] - window // 2, F.lit(0)) + 1, 2 * window).alias("near")))
+
+    def share(notice: Column, held: Column) -> Column:
+        return F.size(F.array_intersect(notice["s"], held)) / F.size(F.array_distinct(notice["s"]))
 
-    def best(w: Column) -> Column:
+    def held(w: Column) -> Column:
         retrieved = F.filter(options, lambda n: F.exists(
-            F.arrays_zip(w["b"].alias("x"), n["b"].alias("y")), lambda z: z["x"] == z["y"]))
-        return F.array_max(F.transform(retrieved, lambda n: F.struct(
-            (F.size(F.array_intersect(n["s"], w["s"])) / F.size(F.array_distinct(n["s"])))
-            .alias("contained"), n["name"].alias("license"), w["at"].alias("first_word"))))
+            F.arrays_zip(w["b"].alias("x"), n["b"].alias("y")), lambda z: z["x"] == z["y"])
+            & (share(n, w["s"]) >= CONTAINED))
+        own = F.filter(retrieved, lambda n: ~F.exists(options, lambda other: (
+            share(other, w["near"]) > share(n, w["near"]))
+            & (F.size(F.array_except(F.array_intersect(n["s"], w["near"]), other["s"])) == 0)))
+        return F.transform(own, lambda n: F.struct(
+            share(n, w["s"]).alias("contained"), n["name"].alias("license"),
+            w["at"].alias("first_word")))
 
-    return F.filter(F.transform(hashed, best),
-                    lambda m: F.coalesce(m["contained"] >= CONTAINED, F.lit(False)))
+    return F.flatten(F.transform(hashed, held))
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """``doc_id, licenses, matches`` for every document, in one projection over its text.
 
-    ``licenses`` lists the names found, each once. ``matches`` gives for each window with a
-    notice the best one, its share of shingles found and the window's first word
-    (overlapping windows can show one notice twice). Both are empty for NULL and empty
+    ``licenses`` lists the names found, each once. ``matches`` gives every notice
+    of each window, its share of shingles found and the window's first word (overlapping
+    windows can show one notice twice). Both are empty for NULL and empty
     texts and where there is no notice. Case and punctuation don't matter.
     """
     table = notice_table(docs.sparkSession, notices)
