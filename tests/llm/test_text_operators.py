@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from venue_analytics.llm import queries
+from venue_analytics.llm import quality_model, queries
 from venue_analytics.llm.kd_shards import shard_documents
 from venue_analytics.llm.language_id import held_out, identify, train
 from venue_analytics.llm.license_scan import NOTICES, scan_licenses
@@ -195,6 +195,18 @@ def test_quality_model(spark, sf001, odd_docs, empty_docs):
     assert judge(empty_docs, labels).count() == 0
 
 
+def test_bits_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
+    rows = [(i // 2, "en", _prose(i // 2)) for i in range(20)]  # every row twice
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = kneser_ney(docs.where("doc_id < 5"))
+    whole = sorted(quality_model.bits_of_texts(docs, model).collect())
+    monkeypatch.setattr(quality_model, "SHARD_ROWS", model.count() // 3)
+    parts = sorted(quality_model.bits_of_texts(docs, model).collect())
+    assert len(whole) == len(parts) == len(rows)
+    for a, b in zip(whole, parts):
+        assert a[:3] == b[:3] and a["bits"] == pytest.approx(b["bits"], rel=1e-5)
+
+
 def _measures(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]

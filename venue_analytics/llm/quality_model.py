@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venue_analytics.llm.grams import ORDER, BackoffModel, Scorer, count_grams
-from venue_analytics.llm.tables import ready_for_texts, saved
+from venue_analytics.llm.tables import ready_for_texts, saved, written
 
 #: Grams and contexts handed to the workers at once, about 50 MB.
 SHARD_ROWS = 3_000_000
@@ -111,23 +111,29 @@ def _backoff_model(rows: DataFrame) -> BackoffModel:
 def bits_of_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``docs`` columns ``doc_id, lang, n_bytes`` and the ``bits`` of every whole text.
 
-    Grams are dealt to shards by the byte before the last, which a gram shares with all
-    the shorter grams and contexts that scoring it can need.
+    Grams are dealt to shards by the two bytes before the last, which a gram shares with
+    all the grams and contexts that scoring it can need, but for the shortest; every
+    shard has those. With several shards every row is numbered, so that its parts are
+    added up and equal rows stay apart.
     """
-    shards = -(-model.count() // SHARD_ROWS) or 1
+    # An odd number, so that both bytes decide.
+    shards = min(-(-model.count() // SHARD_ROWS) or 1, 1 << 16) | 1
     spark = docs.sparkSession
+    docs = docs.select("doc_id", "lang", "text", F.monotonically_increasing_id().alias("row"))
+    if shards > 1:
+        docs = written(docs)
     before_last = (F.when(F.col("seen"), F.shiftright("gram", 8)).otherwise(F.col("gram"))
-                   .bitwiseAND(F.lit(255)))
-    everywhere = F.col("length") == F.when(F.col("seen"), 1).otherwise(0)
+                   .bitwiseAND(F.lit(0xFFFF)))
+    everywhere = F.col("length") <= F.when(F.col("seen"), 2).otherwise(1)
     parts = []
-    for shard in range(min(shards, 256)):
+    for shard in range(shards):
         rows = model.where(everywhere | (before_last % shards == shard))
         shared = spark.sparkContext.broadcast(_backoff_model(rows))
 
         def score(batches: Iterator[pa.RecordBatch], shard: int = shard,
                   shared=shared) -> Iterator[pa.RecordBatch]:
             def costs(grams: np.ndarray) -> np.ndarray:
-                own = (grams >> np.uint64(8)) % np.uint64(256) % np.uint64(shards) == shard
+                own = (grams >> np.uint64(8)) % np.uint64(1 << 16) % np.uint64(shards) == shard
                 bits = np.zeros((len(grams), 1))
                 bits[own, 0] = shared.value.costs(grams[own])
                 return bits
@@ -136,18 +142,19 @@ def bits_of_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
             for batch in batches:
                 texts = [text_bytes(t.as_py()) for t in batch.column("text")]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("lang"),
+                    [batch.column("row"), batch.column("doc_id"), batch.column("lang"),
                      pa.array([len(t) for t in texts], pa.int64()),
                      pa.array([float(b[0]) for b in scorer.totals(texts)], pa.float64())],
-                    ["doc_id", "lang", "n_bytes", "bits"])
+                    ["row", "doc_id", "lang", "n_bytes", "bits"])
 
         kind = docs.schema["doc_id"].dataType.simpleString()
-        parts.append(docs.select("doc_id", "lang", "text").mapInArrow(
-            score, f"doc_id {kind}, lang string, n_bytes bigint, bits double"))
+        parts.append(docs.mapInArrow(
+            score, f"row bigint, doc_id {kind}, lang string, n_bytes bigint, bits double"))
     scored = reduce(DataFrame.unionByName, parts)
     if len(parts) > 1:
-        scored = (scored.groupBy("doc_id", "lang", "n_bytes").agg(F.sum("bits").alias("bits")))
-    return scored
+        scored = (scored.groupBy("row", "doc_id", "lang", "n_bytes")
+                  .agg(F.sum("bits").alias("bits")))
+    return scored.drop("row")
 
 
 def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.998) -> DataFrame:
