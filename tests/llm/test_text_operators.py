@@ -207,6 +207,21 @@ def test_bits_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
         assert a[:3] == b[:3] and a["bits"] == pytest.approx(b["bits"], rel=1e-5)
 
 
+def test_each_language_has_its_own_quality_limit(spark):
+    """Trusted texts of one language are even, those of the other hold more or less noise."""
+    def noisy(i: int, share: float) -> str:
+        rng = random.Random(i)
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5))
+                        if rng.random() < share else w for w in _prose(i, 120).split())
+
+    rows = [(i, "even", _prose(i, 120)) for i in range(100)]
+    rows += [(100 + i, "mixed", noisy(i, i / 100)) for i in range(100)]
+    rows += [(200, "even", noisy(200, 0.3)), (201, "mixed", noisy(200, 0.3))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    kept = {r["doc_id"]: r["kept"] for r in judge(docs, docs.where("doc_id < 200")).collect()}
+    assert not kept[200] and kept[201] and all(kept[i] for i in range(100))
+
+
 def _measures(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]

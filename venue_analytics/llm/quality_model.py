@@ -28,6 +28,9 @@ from venue_analytics.llm.tables import ready_for_texts, saved, written
 
 #: Grams and contexts handed to the workers at once, about 50 MB.
 SHARD_ROWS = 3_000_000
+#: How far beyond the quantile of trusted texts a text's excess may lie. The excess of clean
+#: texts scatters by about one, and a quantile of few texts lies below that of many.
+MARGIN = 3.0
 
 
 def text_bytes(text: str | None) -> np.ndarray:
@@ -161,9 +164,8 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.998) -> DataF
     """``doc_id, lang, perplexity, excess, kept`` for every row of ``docs``.
 
     ``trusted`` holds the ``doc_id`` of trusted documents. ``perplexity`` is per byte.
-    A text is kept if its excess is at most its language's ``quantile`` over trusted
-    texts, or that of all trusted texts if it is higher, as it can be where a language
-    has few; the limit is wider where few texts are trusted. An empty or NULL text has no perplexity and is not kept. Without trusted
+    A text is kept if its excess is at most ``MARGIN`` above its language's ``quantile``
+    over trusted texts, or above that of all trusted texts if its language has none. An empty or NULL text has no perplexity and is not kept. Without trusted
     texts everything else is kept.
     """
     ready_for_texts(docs.sparkSession)
@@ -182,9 +184,7 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.998) -> DataF
                          F.percentile_approx("excess", F.lit(quantile), F.lit(10000))
                          .alias("limit"))
     judged = _beside(_beside(scored, usual), limits)
-    # The fewer texts a quantile rests on, the further beyond it good texts still lie.
-    margin = 1 + 10 / max(1, known.count()) ** 0.5
-    inside = F.coalesce(excess <= margin * F.greatest("limit", "limit_all"), F.lit(True))
+    inside = F.coalesce(excess <= F.col("limit") + MARGIN, F.lit(True))
     return judged.select(
         "doc_id", "lang", F.when(F.col("n_bytes") > 0, F.pow(F.lit(2.0), rate)).alias("perplexity"),
         F.when(F.col("n_bytes") > 0, excess).alias("excess"),
@@ -204,5 +204,4 @@ def _beside(rows: DataFrame, figures: DataFrame) -> DataFrame:
     own = figures.where("NOT every AND lang IS NOT NULL").select("lang", F.col(name).alias("_own"))
     every = figures.where("every").select(F.col(name).alias("_all"))
     return (rows.join(F.broadcast(own), "lang", "left").join(F.broadcast(every), how="left")
-            .withColumn(name, F.coalesce("_own", "_all")).drop("_own")
-            .withColumnRenamed("_all", f"{name}_all"))
+            .withColumn(name, F.coalesce("_own", "_all")).drop("_own", "_all"))
