@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from venue_analytics.llm.kd_shards import shard_documents
 from venue_analytics.llm.language_id import held_out, identify, train
+from venue_analytics.llm.lexical_search import search
 from venue_analytics.llm.license_scan import scan_licenses
 from venue_analytics.llm.near_dedup import near_duplicates
 from venue_analytics.llm.packing import pack
@@ -19,6 +20,8 @@ from venue_analytics.llm.page_text import page_texts
 from venue_analytics.llm.piece_transducer import encode_texts
 from venue_analytics.llm.quality_model import judge
 from venue_analytics.llm.quality_rules import apply_rules
+from venue_analytics.llm.secret_scan import scan_secrets, secret_digest
+from venue_analytics.llm.spelling_variants import spelling_variants, word_counts
 from venue_analytics.llm.spot_signatures import fingerprints
 from venue_analytics.llm.tables import table
 from venue_analytics.llm.token_pieces import token_pieces
@@ -30,6 +33,9 @@ SEQUENCE_TOKENS = 2048
 SEQUENCE_TOKENIZER = "word_bpe_49k.json"
 #: The SentencePiece model in the tokenizer folder.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: One in so many words is misspelt on purpose, so that there are known variants to find.
+MISSPELT = 31
+
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Component and verdict of every document: three-word shingles, 0.85 or more alike."""
@@ -85,3 +91,20 @@ def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """SentencePiece ids of every document, and whether they decode to its text again."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     return encode_texts(table(spark, root, "documents"), file)
+
+
+def word_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Near words, usual form and root of every word with seven letters or more that recurs."""
+    words = word_counts(table(spark, root, "documents"), shortest=7, slip=MISSPELT)
+    return spelling_variants(words.where("n >= 2"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Places of likely secrets in every document; its source owns a document."""
+    docs = table(spark, root, "documents")
+    return secret_digest(scan_secrets(docs, repository=F.col("doc_id"), owner=F.col("source")))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, of all documents."""
+    return search(table(spark, root, "documents"), table(spark, root, "benchmark"), k=20)
