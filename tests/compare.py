@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("business", "reviewer", "review", "checkin", "tip")
+TABLES = ("business", "reviewer", "review", "checkin", "tip", "business_delivery", "activity")
 
 
 def duckdb_rows(root: str, sql: str):

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venue_analytics.plans import (analytics, approximate, exports, graphs, job, merges, models,
-                                   quality, reports)
+from venue_analytics.plans import (analytics, approximate, exports, graphs, insights, job, merges,
+                                   models, quality, reports)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -88,6 +88,13 @@ QUERIES: dict[str, Query] = {
     "friend_reach_two_hops": graphs.friend_reach_two_hops,
     "co_reviewed_business_pairs": graphs.co_reviewed_business_pairs,
     "reviewer_business_components": graphs.reviewer_business_components,
+    # Histories, neighbours, words, friends, and clean tables.
+    "review_history_features": insights.review_history_features,
+    "business_listing_history": insights.business_listing_history,
+    "nearest_competitors": insights.nearest_competitors,
+    "business_distinctive_words": insights.business_distinctive_words,
+    "reviews_following_friends": insights.reviews_following_friends,
+    "publish_clean_exports": insights.publish_clean_exports,
     # Keyed merges.
     "upsert_business_listings": merges.upsert_business_listings,
     # Models.

@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType
 from venue_analytics.operators.business import attribute_entries, opening_hours
 
 
-def _comparable(df: DataFrame) -> list[Column]:
+def comparable(df: DataFrame) -> list[Column]:
     """Columns in a form rows can be grouped by: maps become sorted entry arrays."""
     cols = []
     for field in df.schema.fields:
@@ -32,7 +32,7 @@ def key_audit(df: DataFrame, table_name: str, key: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
         F.count(key).alias("distinct_keys"),
         F.count(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.lit(1))).alias("repeated_keys"))
-    distinct_rows = (df.select(_comparable(df)).groupBy(*df.columns).count()
+    distinct_rows = (df.select(comparable(df)).groupBy(*df.columns).count()
                      .agg(F.count(F.lit(1)))).scalar()
     total = F.coalesce(F.col("total_rows"), F.lit(0)).cast("long")
     return keys.select(

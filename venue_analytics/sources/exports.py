@@ -25,6 +25,8 @@ EXPORT_FILES = {
     "review": "yelp_academic_dataset_review.json",
     "checkin": "yelp_academic_dataset_checkin.json",
     "tip": "yelp_academic_dataset_tip.json",
+    "business_delivery": "business_delivery.json",
+    "activity": "activity.json",
 }
 
 

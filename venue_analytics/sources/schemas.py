@@ -1,4 +1,4 @@
-"""Declared schemas of the five exports.
+"""Declared schemas of the five exports and of what is delivered after them.
 
 Declaring the schema avoids a full pass over each file to infer it, fixes the
 column order the reports rely on, and keeps types stable from one day's export
@@ -49,10 +49,22 @@ TIP = _struct(
     ("compliment_count", _I),
 )
 
+# Later exports: each listing row again whenever it changed. A greater version is newer.
+BUSINESS_DELIVERY = _struct(("version", _L), ("exported_at", _S),
+                            *[(f.name, f.dataType) for f in BUSINESS])
+
+# Reviews, tips and check-ins written after the exports, in numbered deliveries.
+ACTIVITY = _struct(
+    ("event_id", _S), ("delivery", _L), ("kind", _S), ("business_id", _S), ("user_id", _S),
+    ("stars", _D), ("text", _S), ("date", _S),
+)
+
 SCHEMAS = {
     "business": BUSINESS,
     "reviewer": REVIEWER,
     "review": REVIEW,
     "checkin": CHECKIN,
     "tip": TIP,
+    "business_delivery": BUSINESS_DELIVERY,
+    "activity": ACTIVITY,
 }
