@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,21 @@ from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: Function words of English, German, French and Spanish; prose is full of them.
+#: Function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish, Czech,
+#: Swedish, Russian and Turkish; prose is full of them.
 STOP_WORDS = """
 the of and to in is that it for was with as at by this a an are be on or from
 der die das und den von zu mit dem des ist nicht im sich ein eine auf in
 de la le les et des du un une est que dans pour qui sur par au en
 el los las y del se con una por para su es al lo como
+il che di non per sono della gli
+o os as do da não uma com
+het een van niet dat zijn op
+i w na z nie to się jest że do jak
+a v je že se na s
+och att det som är för på av
+и в не на что с это как по
+ve bir bu için ile da de
 """.split()
 
 
@@ -44,36 +54,44 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACES), "")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, wherever Spark moves the expression.
+
+    A plain column that is used inside a lambda is computed for every element again when a
+    filter on the result is pushed down to its source.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def repeated_words(words: Column, span: int = 3) -> Column:
     """How many words lie in a ``span``-word window found twice or more in the array.
 
-    Each window's hash and position share one number, so sorting these brings equal
-    windows together in linearithmic time; neighbours are then compared word by word.
+    Sorting the windows' hashes with their positions brings equal windows together in
+    linearithmic time; neighbours are then compared word by word. Texts without equal hashes
+    need no sorting.
     """
-    position = 24  # bits: room for 16 million words
-    count = F.size(words) - span + 1
-    keys = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.shiftleft(F.xxhash64(
-        *[F.get(words, i + k) for k in range(span)]), position).bitwiseOR(i.cast("long")))
-    distinct = F.size(F.array_distinct(F.transform(keys, lambda k: F.shiftright(k, position))))
-
-    def window(key: Column) -> Column:
-        at = key.bitwiseAND(F.lit((1 << position) - 1)).cast("int")
-        return F.slice(words, at + 1, span)
-
-    def same(key: Column, other: Column) -> Column:
-        return F.coalesce((F.shiftright(key, position) == F.shiftright(other, position))
-                          & (window(key) == window(other)), F.lit(False))
-
-    # Binding the sorted keys to a lambda variable keeps them from being sorted again.
-    found = F.flatten(F.transform(F.array(F.sort_array(keys)), lambda s: F.filter(
-        s, lambda k, i: same(k, F.get(s, i + 1)) | ((i > 0) & same(k, F.get(s, i - 1))))))
-    places = F.sort_array(F.transform(found, lambda k: k.bitwiseAND(
-        F.lit((1 << position) - 1)).cast("int")))
-    covered = F.aggregate(
-        places, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
-        lambda a, p: F.struct((a["n"] + F.least(F.lit(span), p + span - a["end"])).alias("n"),
-                              (p + span).alias("end")), lambda a: a["n"])
-    return F.when((count > 1) & (distinct < count), covered).otherwise(0).cast("long")
+    def covered(words: Column, hashes: Column) -> Column:
+        def same(a: Column, b: Column) -> Column:
+            return F.coalesce((a["hash"] == b["hash"]) & (F.slice(words, a["at"] + 1, span)
+                                                          == F.slice(words, b["at"] + 1, span)),
+                              F.lit(False))
+
+        keys = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+        found = _bound(keys, lambda s: F.filter(
+            s, lambda k, i: same(k, F.get(s, i + 1)) | ((i > 0) & same(k, F.get(s, i - 1)))))
+        return F.aggregate(
+            F.sort_array(F.transform(found, lambda k: k["at"])),
+            F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+            lambda a, p: F.struct((a["n"] + F.least(F.lit(span), p + span - a["end"])).alias("n"),
+                                  (p + span).alias("end")), lambda a: a["n"])
+
+    def count(words: Column) -> Column:
+        hashes = F.transform(F.sequence(F.lit(0), F.size(words) - span),
+                             lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(span)]))
+        return F.when(F.size(words) > span, _bound(hashes, lambda h: F.when(
+            F.size(F.array_distinct(h)) < F.size(h), covered(words, h)).otherwise(0)))
+
+    return F.coalesce(_bound(words, count), F.lit(0)).cast("long")
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
