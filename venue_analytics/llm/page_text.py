@@ -28,19 +28,20 @@ CONSTANT = 0.8
 FEWEST = 3
 
 ARTICLE = {"article", "main"}
-#: Left out wherever they stand, by element and by name: menus, forms, adverts and comments.
-LEFT_OUT = set("nav form button select menu".split())
+#: Left out wherever they stand, by element and by name: menus, forms, adverts, comments,
+#: footers, sidebars and notices.
+LEFT_OUT = set("nav form button select menu footer aside dialog".split())
 LEFT_OUT_NAMES = set("""
 ad ads advert adverts advertisement advertisements advertising adsbygoogle banner sponsor sponsored
 promo promotion comment comments reply replies disqus respond
 form newsletter subscribe signup login search
 nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
+cookie cookies consent notice notices popup modal overlay sidebar aside footer copyright
 """.split())
 #: Left out only outside an article, where they are the site's and not the text's.
-OUTSIDE_ONLY = set("head header footer aside dialog".split())
+OUTSIDE_ONLY = set("head header".split())
 OUTSIDE_ONLY_NAMES = set("""
-header masthead topbar cookie cookies consent notice notices popup modal overlay hidden
-sidebar aside footer copyright share sharing social related recommended widget
+header masthead topbar hidden share sharing social related recommended widget
 """.split())
 #: Words that a name can have besides and still name the same thing, as in comment-list.
 FILLING = set("""
@@ -49,8 +50,11 @@ secondary section site slot top unit wrap wrapper
 """.split())
 #: Their names tell what the text is about, not what part of the page they are.
 NAMED_BY_TOPIC = ARTICLE | {"html", "body"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Links can be most of these, too; elsewhere a text of links is a menu.
+PROSE = HEADINGS | {"p", "blockquote", "figcaption", "dd", "td"}
 #: Their ids are targets of links, made from the words of a heading.
-LINK_TARGETS = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+LINK_TARGETS = HEADINGS | {"section"}
 
 
 @lru_cache(maxsize=10_000)
@@ -69,7 +73,9 @@ def _left_out(block: Block, inside: bool) -> bool:
     if block.label in NAMED_BY_TOPIC:
         return False
     ids = frozenset() if inside or block.label in LINK_TARGETS else block.ids
-    return any(_tells(name, inside) for name in block.names | ids)
+    # A section of an article can be about a menu; it isn't one.
+    topics = {"menu"} if inside and block.label == "section" else set()
+    return any(_tells(name, inside) for name in (block.names | ids) - topics)
 
 
 def _key(*parts: object) -> int:
@@ -78,24 +84,27 @@ def _key(*parts: object) -> int:
     return int.from_bytes(digest.digest(), "little", signed=True)
 
 
-def slots(block: Block, place: int = 0, inside: bool = False) -> Iterator[tuple[str, int | None]]:
-    """The runs of text below a block that are not left out, in page order, with their places.
+def slots(page: Block) -> Iterator[tuple[str, int | None, bool]]:
+    """The runs of text of a page that are not left out, in order: text, place, is a heading.
 
-    Text inside an article has no place. Outside, runs made mostly of links are menus.
+    Text inside an article has no place. Outside, runs made mostly of links are menus, unless
+    they stand in an element for prose.
     """
-    if block.label == "#text":
-        if inside or 2 * block.linked <= len(block.text):
-            yield block.text, None if inside else place
-    elif not _left_out(block, inside):
-        inside = inside or block.label in ARTICLE
-        place = place if inside else _key(place, block.label, *sorted(block.names))
-        for b in block.blocks:
-            yield from slots(b, place, inside)
+    waiting = [(page, "", 0, False)]
+    while waiting:
+        block, around, place, inside = waiting.pop()
+        if block.label == "#text":
+            if inside or around in PROSE or 2 * block.linked <= len(block.text):
+                yield block.text, None if inside else place, around in HEADINGS
+        elif not _left_out(block, inside):
+            inside = inside or block.label in ARTICLE
+            place = place if inside else _key(place, block.label, *sorted(block.names))
+            waiting += [(b, block.label, place, inside) for b in reversed(block.blocks)]
 
 
 def places(source: str | None) -> set[tuple[int, int]]:
     """The places of a page that can hold template, each with the key of a text there."""
-    return {(place, _key(place, text)) for text, place in slots(read_page(source))
+    return {(place, _key(place, text)) for text, place, _ in slots(read_page(source))
             if place is not None}
 
 
@@ -109,9 +118,18 @@ def induce(pages: list[str]) -> set[int]:
 
 
 def main_text(source: str | None, template: Container[int] = ()) -> str:
-    """All text of a page that is neither template nor left out, joined by a space."""
-    return " ".join(text for text, place in slots(read_page(source))
-                    if place is None or _key(place, text) not in template)
+    """All text of a page that is neither template nor left out, joined by a space.
+
+    A heading that all pages have is kept if text of this page follows it.
+    """
+    kept, headings = [], []
+    for text, place, heading in slots(read_page(source)):
+        if place is None or _key(place, text) not in template:
+            kept += [*headings, text]
+            headings = []
+        else:
+            headings = [*headings, text] if heading else []
+    return " ".join(kept)
 
 
 def _template_texts(pages: DataFrame) -> DataFrame:

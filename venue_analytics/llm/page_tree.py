@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|"
@@ -12,16 +13,16 @@ _NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none", re.I)
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
-             "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+             "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+             "math mfrac mi mn mo mrow ms msqrt mstyle msub msubsup msup mtext semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg",
+       "annotation", "annotation-xml"}
 #: What an opening tag closes if it is still open, unless one of the fences stands between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 FENCES = {"ul", "ol", "dl", "table"}
-#: Elements nested deeper than this are read as part of the one around them.
-DEEPEST = 150
 
 
 @dataclass
@@ -43,6 +44,7 @@ class _Builder:
     def __init__(self) -> None:
         self.root = Block("#page")
         self.open = [self.root]
+        self.labels: Counter[str] = Counter()  # of the open elements
         self.text: list[str] = []
         self.linked = self.links = 0
 
@@ -59,12 +61,17 @@ class _Builder:
             if self.links:
                 self.linked += len(text)
 
-    def close(self, tags: set[str]) -> None:
+    def close(self, tags: set[str], fences: set[str] = FENCES) -> None:
+        """End the last open element with one of the tags, unless a fence stands after it."""
+        if not any(self.labels[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].label in tags:
+            label = self.open[depth].label
+            if label in tags:
+                self.labels.subtract(block.label for block in self.open[depth:])
                 del self.open[depth:]
                 return
-            if self.open[depth].label in FENCES:
+            if label in fences:
                 return
 
     def start(self, tag: str, attributes: str) -> None:
@@ -73,7 +80,7 @@ class _Builder:
         self.close({"p"})
         if tag in CLOSES:
             self.close(CLOSES[tag])
-        if tag in VOID or len(self.open) > DEEPEST:
+        if tag in VOID:
             return
         names, ids = set(), set()
         for kind, *value in _NAMES.findall(attributes):
@@ -85,14 +92,12 @@ class _Builder:
             names.add("hidden")
         self.open.append(Block(tag, frozenset(names), frozenset(ids)))
         self.open[-2].blocks.append(self.open[-1])
+        self.labels[tag] += 1
 
     def end(self, tag: str) -> None:
         self.end_text()
         self.links = 0
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].label == tag:
-                del self.open[depth:]
-                return
+        self.close({tag}, set())
 
 
 def read_page(source: str | None) -> Block:
