@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -30,6 +31,7 @@ from venue_analytics.llm.quality_model import judge, kneser_ney
 from venue_analytics.llm.quality_rules import apply_rules
 from venue_analytics.llm.shingles import jaccard, mix, shingle_hashes, word_hashes
 from venue_analytics.llm.spot_signatures import fingerprints
+from venue_analytics.llm.tables import rows_with_ids
 from venue_analytics.llm.token_pieces import WordTokenizer, token_pieces
 
 WORDS = "river stone light paper garden window bridge market winter summer letter copper".split()
@@ -338,6 +340,39 @@ def test_pages_lose_no_text_for_a_word_in_a_name():
         assert main_text(page) == "a b c d e"
 
 
+def test_pages_leave_out_parts_of_any_depth_and_keep_all_prose():
+    parts = "<aside class=sidebar>no</aside><footer>no</footer><div class='cookie-notice'>no</div>"
+    assert main_text(f"<main><article><header><h1>a</h1></header>b{parts}</article>{parts}</main>") == "a b"
+    deep = "<div>" * 5000
+    assert main_text(f"<article>a{deep}b<div class=comments>{deep}no{'</div>' * 10_001}c</article>") == "a b c"
+    assert main_text("<article>a <math><mi>x</mi><mo>+</mo><mn>1</mn></math>"
+                     "<section class=menu>soup</section></article>") == "a x+1 soup"
+    pages = [f"<body><div><h2>About</h2><p>us</p></div><div><h2>Ingredients</h2><p>{i} eggs</p>"
+             f"<p><a href=x>recipe {i}</a></p><ul><li><a href=y>menu {i}</a></ul></div>" for i in range(9)]
+    assert main_text(pages[4], induce(pages)) == "Ingredients 4 eggs recipe 4"
+
+
+def test_filtered_rules_take_no_longer(spark):
+    """A filter on the result must not split a text again for each of its words."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{(i * k) % 9000}" for k in range(12_000)))
+                                  for i in range(6)], "doc_id long, text string")
+    times = []
+    for rows in (apply_rules(docs), apply_rules(docs).where("NOT base_failed AND n_repeat_words >= 0")):
+        rows.collect()
+        start = time.monotonic()
+        rows.collect()
+        times.append(time.monotonic() - start)
+    assert times[1] < 5 * times[0] + 2
+
+
+def test_rows_with_ids_drops_no_match(spark):
+    docs = spark.range(-3000, 3000).selectExpr("id AS doc_id", "'t' AS text").unionByName(
+        spark.createDataFrame([(None, "t")], "doc_id long, text string"))
+    ids = spark.range(-3000, 9000, 7).withColumnRenamed("id", "doc_id")
+    found = rows_with_ids(docs, ids)
+    assert sorted(r.doc_id for r in found.collect()) == list(range(-3000, 3000, 7))
+
+
 def test_transducer_equals_the_library(tokenizer_dir, odd_docs, empty_docs):
     file = os.path.join(tokenizer_dir, queries.PIECE_MODEL)
     model = open(file, "rb").read()
@@ -346,7 +381,7 @@ def test_transducer_equals_the_library(tokenizer_dir, odd_docs, empty_docs):
     texts = [t or "" for _, t in ODD] + ["  two  spaces ", "aaaaaaa bbb", "http://a.b/c?d=1", _prose(9)]
     texts += ["".join(rng.choice("abdeinrst .,é\n") for _ in range(50)) for _ in range(300)]
     for text in texts:
-        assert own.encode(text) == library.encode(text)
+        assert own.encode(text).tolist() == library.encode(text)
         assert own.decode(own.encode(text)) == text
     rows = encode_texts(odd_docs, file)
     assert rows.where("restored").count() == len(ODD) and encode_texts(empty_docs, file).count() == 0

@@ -14,7 +14,7 @@ state. Texts are cut there and the shortest path of each part is remembered.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -55,6 +55,18 @@ def _fields(message: bytes) -> dict[int, int | bytes]:
     return found
 
 
+class _Paths(dict):
+    """The ids of each rough part of a text, as the bytes of 32-bit integers."""
+
+    def __init__(self, path: Callable[[str], tuple[int, ...]]) -> None:
+        super().__init__()
+        self.path = path
+
+    def __missing__(self, rough: str) -> bytes:
+        self[rough] = ids = np.array(self.path(rough), np.int32).tobytes()
+        return ids
+
+
 class PieceTransducer:
     """The transducer of a SentencePiece byte-pair model with byte fallback."""
 
@@ -81,7 +93,11 @@ class PieceTransducer:
         self.rough = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+" + f"|[{breaks}]" * bool(breaks))
         if any(SPACE in name.lstrip(SPACE) for name in self.pieces):
             self.rough = re.compile("(?s).+")
-        self.paths: dict[str, tuple[int, ...]] = {}
+        self.paths = _Paths(self._path)
+        # The bytes that each id stands for, spaces decoded.
+        self.written = pa.array([bytes([int(name[1:-1], 16)]) if library.is_byte(i) else
+                                 name.replace(SPACE, " ").encode()
+                                 for i, name in enumerate(self.names)], pa.binary())
         self.parts: dict[str, tuple[int, ...]] = {}
         self.free: dict[tuple[int, int], bool] = {}
 
@@ -147,37 +163,23 @@ class PieceTransducer:
                 low = at
         return path
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
         if not text:
-            return []
+            return np.zeros(0, np.int32)
         if max(len(self.paths), len(self.parts)) > REMEMBERED:
             self.paths.clear()
             self.parts.clear()
         if len(self.free) > 10 * REMEMBERED:
             self.free.clear()
-        ids: list[int] = []
-        known, add = self.paths, ids.extend
-        for rough in self.rough.findall(SPACE * self.marks_start + text.replace(" ", SPACE)):
-            path = known.get(rough)
-            if path is None:
-                path = known[rough] = self._path(rough)
-            add(path)
-        return ids
+        rough = self.rough.findall(SPACE * self.marks_start + text.replace(" ", SPACE))
+        return np.frombuffer(b"".join(map(self.paths.__getitem__, rough)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that are no UTF-8 show as replacement characters."""
-        text = "".join(map(self.names.__getitem__, ids))
-        if "<0x" in text:
-            out, run = [], bytearray()
-            value = {i: b for b, i in self.byte.items()}
-            for i in ids:
-                if i in value:
-                    run.append(value[i])
-                    continue
-                out += [run.decode("utf-8", "replace"), self.names[i]]
-                run.clear()
-            text = "".join(out) + run.decode("utf-8", "replace")
-        text = text.replace(SPACE, " ")
+        found = self.written.take(pa.array(ids, pa.int32()))
+        text = b"".join(found.to_pylist()) if found.offset else found.buffers()[2].to_pybytes()
+        text = text.decode("utf-8", "replace")
         return text[1:] if self.marks_start and text[:1] == " " else text
 
 
@@ -204,7 +206,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                 text = value.as_py() or ""
                 found = transducer.encode(text)
                 restored.append(transducer.decode(found) == text)
-                ids.append(np.array(found, np.int32))
+                ids.append(found)
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             joined = np.concatenate(ids) if ids else np.zeros(0, np.int32)
             yield pa.RecordBatch.from_arrays(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venue_analytics.llm.grams import ORDER, BackoffModel, Scorer, count_grams
-from venue_analytics.llm.tables import ready_for_texts, saved, written
+from venue_analytics.llm.tables import ready_for_texts, rows_with_ids, saved, written
 
 #: Grams and contexts handed to the workers at once, about 50 MB.
 SHARD_ROWS = 3_000_000
@@ -172,8 +172,7 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.998) -> DataF
     docs = docs.select("doc_id", "lang", "text")
     trusted = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
     judges = F.pmod(F.xxhash64("doc_id", F.lit("judge")), F.lit(5)) == 0
-    model = kneser_ney(docs.join(trusted.where(~judges), "doc_id", "left_semi")
-                       .where("text IS NOT NULL"))
+    model = kneser_ney(rows_with_ids(docs.where("text IS NOT NULL"), trusted.where(~judges)))
     scored = saved(bits_of_texts(docs, model))
     known = scored.join(trusted.where(judges), "doc_id", "left_semi").where("n_bytes > 0")
     rate = F.col("bits") / F.col("n_bytes")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from venue_analytics.session import checkpoint_root, scratch_path
 
 TEXT_ROWS_PER_BATCH = 1000
+FILTER_BITS = 1 << 26
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,6 +50,24 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among ``ids``; few of the others are shuffled for it.
+
+    The ids' hashes are set in a bitmap of ``FILTER_BITS`` bits, 8 MB whatever their number,
+    that every task gets. Rows without their bit are dropped where they are; the join with the
+    ids then decides on the rest.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    maps = (ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    likely = (rows.withColumn("_bucket", F.bitmap_bucket_number(place))
+              .join(F.broadcast(maps), "_bucket")
+              .where(F.getbit(byte.cast("bigint"), (bit % 8).cast("int")) == 1))
+    return likely.select(rows.columns).join(ids, "doc_id", "left_semi")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(id, component)``: the least id reachable from each end of the edges ``(a, b)``.
 
