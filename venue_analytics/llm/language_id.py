@@ -89,13 +89,14 @@ def train(labelled: DataFrame, texts_per_language: int) -> dict[str, BackoffMode
 
 
 def identify(docs: DataFrame, models: dict[str, BackoffModel],
-             names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+             names: tuple[str, ...] = ("lang_pred", "score")) -> DataFrame:
     """``docs`` with a predicted language and its score, read off the whole text alone.
 
     The score is the winner's share of probability when all languages are equally
     likely beforehand. A text that is NULL or has no letter gets ``und`` and 0, as
     does every text if there are no models. ``names`` are the new columns; others
-    of those names are replaced.
+    of those names are replaced. With a third name, that column gets the bits a byte that
+    the winner needs, which is high for texts in none of the languages, and NULL for ``und``.
     """
     ready_for_texts(docs.sparkSession)
     languages = sorted(models)
@@ -108,19 +109,21 @@ def identify(docs: DataFrame, models: dict[str, BackoffModel],
         scorer = Scorer(lambda g: np.stack([t.costs(g) for t in trees], axis=1), len(trees))
         for batch in batches:
             texts = [letters(t.as_py()) for t in batch.column("text")]
-            best, score = [], []
+            best, score, rate = [], [], []
             for text, bits in zip(texts, scorer.totals(texts) if trees else texts):
                 known = bool(len(text) and trees)
                 at = int(bits.argmin()) if known else 0
                 best.append(languages[at] if known else UNDETERMINED)
                 score.append(float(1 / np.exp2(np.maximum(bits[at] - bits, -1000)).sum())
                              if known else 0.0)
+                rate.append(float(bits[at]) / len(text) if known else None)
+            found = [pa.array(best, pa.string()), pa.array(score, pa.float64()),
+                     pa.array(rate, pa.float64())]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(best, pa.string()),
-                 pa.array(score, pa.float64())], [*columns, *names])
+                [*(batch.column(c) for c in columns), *found[:len(names)]], [*columns, *names])
 
-    return kept.mapInArrow(predict, StructType(
-        [*kept.schema, StructField(names[0], StringType()), StructField(names[1], DoubleType())]))
+    added = [StructField(n, t()) for n, t in zip(names, (StringType, DoubleType, DoubleType))]
+    return kept.mapInArrow(predict, StructType([*kept.schema, *added]))
 
 
 def held_out(doc_id: Column) -> Column:
