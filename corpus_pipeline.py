@@ -29,20 +29,30 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents in which no language is recognised."""
-    known = identify(docs, train(docs, queries.LANGUAGE_EXAMPLES), names=("_language", "_share"))
-    return (known.where((F.col("_language") != UNDETERMINED) & (F.col("_share") >= 0.5))
-            .drop("_language", "_share"))
+    """Drops documents in which no language is recognised.
+
+    Plain bytes take eight bits each. A text that takes as many under the model of its nearest
+    language isn't in that language: it is in one that no document is labelled with, or noise.
+    """
+    found = ("_language", "_share", "_bits")
+    known = identify(docs, train(docs, queries.LANGUAGE_EXAMPLES), names=found)
+    return known.where((F.col("_language") != UNDETERMINED) & (F.col("_share") >= 0.5)
+                       & (F.col("_bits") < 8)).drop(*found)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the first document of every group of near-duplicates, and it once."""
+    """Keeps the first document of every group of near-duplicates, and it once.
+
+    Of rows that share an id, the one with the least text stays.
+    """
     found = near_duplicates(docs)
     docs = docs.join(found.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti")
     repeated = (docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
                 .select("doc_id"))
-    return (docs.join(repeated, "doc_id", "left_anti").unionByName(
-        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
+    whole = F.struct(*docs.columns)
+    first = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+             .agg(F.min_by(whole, F.struct("text", F.to_json(whole))).alias("row")).select("row.*"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(first)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
