@@ -51,11 +51,12 @@ def written(df: DataFrame) -> DataFrame:
 
 
 def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is among ``ids``; few of the others are shuffled for it.
+    """The rows whose ``doc_id`` is among ``ids`` (distinct); few others are shuffled for it.
 
     The ids' hashes are set in a bitmap of ``FILTER_BITS`` bits, 8 MB whatever their number,
     that every task gets. Rows without their bit are dropped where they are; the join with the
-    ids then decides on the rest.
+    ids then decides on the rest. It is an inner join, since Spark would move a semi-join to
+    the front.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     maps = (ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
@@ -65,7 +66,7 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     likely = (rows.withColumn("_bucket", F.bitmap_bucket_number(place))
               .join(F.broadcast(maps), "_bucket")
               .where(F.getbit(byte.cast("bigint"), (bit % 8).cast("int")) == 1))
-    return likely.select(rows.columns).join(ids, "doc_id", "left_semi")
+    return likely.select(rows.columns).join(ids, "doc_id")
 
 
 def components(edges: DataFrame) -> DataFrame:
