@@ -91,6 +91,7 @@ QUERIES: dict[str, Query] = {
     # Histories, neighbours, words, friends, and clean tables.
     "review_history_features": insights.review_history_features,
     "business_listing_history": insights.business_listing_history,
+    "author_retention_by_month": insights.author_retention_by_month,
     "nearest_competitors": insights.nearest_competitors,
     "business_distinctive_words": insights.business_distinctive_words,
     "reviews_following_friends": insights.reviews_following_friends,

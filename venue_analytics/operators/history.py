@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venue_analytics.functions.lists import parse_timestamp
 from venue_analytics.operators.reviews import distinct_reviews
 
 #: A change in one of these columns starts a new period of a listing.
@@ -79,3 +80,23 @@ def listing_history(deliveries: DataFrame) -> DataFrame:
               .where(~F.col("state_now").eqNullSafe(F.col("before"))))
     return starts.select("business_id", F.col("exported_at").alias("valid_from"),
                          F.lead("exported_at").over(order).alias("valid_to"), "state_now.*")
+
+
+def author_retention(review: DataFrame) -> DataFrame:
+    """Of the authors whose first review fell in a month, how many reviewed again months later.
+
+    Reviews are reduced to one row per author and month before an author's first month is
+    found, so even a very active author is a row for each month at most.
+    """
+    time = parse_timestamp(F.col("date"))
+    months = (review.where(time.isNotNull())
+              .select("user_id", (F.year(time) * 12 + F.month(time) - 1).alias("month")).distinct())
+    active = (months.withColumn("first", F.min("month").over(Window.partitionBy("user_id")))
+              .groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_authors")))
+    # All authors of a cohort are active in its first month.
+    sizes = active.where("months_since = 0").select("first", F.col("active_authors").alias("cohort_size"))
+    cohort = F.format_string("%04d-%02d", F.expr("first div 12").cast("int"), F.col("first") % 12 + 1)
+    return active.join(sizes, "first").select(
+        cohort.alias("cohort"), "months_since", "cohort_size", "active_authors",
+        (F.col("active_authors") / F.col("cohort_size")).alias("retention"))

@@ -22,6 +22,11 @@ def business_listing_history(spark: SparkSession, root: str) -> DataFrame:
     return history.listing_history(load_table(spark, root, "business_delivery"))
 
 
+def author_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Of the authors who started in a month, how many still write reviews months later."""
+    return history.author_retention(load_table(spark, root, "review"))
+
+
 def nearest_competitors(spark: SparkSession, root: str) -> DataFrame:
     """For each open listing, the five nearest open ones that share a category with it."""
     listings = places.current_open_listings(load_table(spark, root, "business_delivery"))
