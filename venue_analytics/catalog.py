@@ -96,6 +96,10 @@ QUERIES: dict[str, Query] = {
     "business_distinctive_words": insights.business_distinctive_words,
     "reviews_following_friends": insights.reviews_following_friends,
     "publish_clean_exports": insights.publish_clean_exports,
+    "activity_by_city_and_week": insights.activity_by_city_and_week,
+    "coordinated_reviewer_groups": insights.coordinated_reviewer_groups,
+    "bring_exports_up_to_date": insights.bring_exports_up_to_date,
+    "forget_inactive_members": insights.forget_inactive_members,
     # Keyed merges.
     "upsert_business_listings": merges.upsert_business_listings,
     # Models.

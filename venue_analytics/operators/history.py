@@ -100,3 +100,34 @@ def author_retention(review: DataFrame) -> DataFrame:
     return active.join(sizes, "first").select(
         cohort.alias("cohort"), "months_since", "cohort_size", "active_authors",
         (F.col("active_authors") / F.col("cohort_size")).alias("retention"))
+
+
+def activity_by_city_and_week(activity: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Weekly reviews, tips and check-ins per city, under the city a listing had at the time.
+
+    An activity belongs to the newest listing row exported by then. A listing's rows become one
+    sorted array, so each activity meets one row, and activities are counted by business and time
+    before that: a busy business has at most one row per second and kind.
+    """
+    states = (deliveries.where("business_id IS NOT NULL").groupBy("business_id", "exported_at")
+              .agg(F.max_by(F.struct("version", "state", "city", "is_open"), "version").alias("row"))
+              .groupBy("business_id").agg(F.collect_list(F.struct("exported_at", "row")).alias("rows")))
+    counted = (activity.select("event_id", "business_id", "kind", "date").distinct()
+               .groupBy("business_id", "kind", "date").agg(F.count(F.lit(1)).alias("n")))
+    known = F.filter("rows", lambda r: r["exported_at"] <= F.col("date"))
+    then = F.array_max(F.transform(known, lambda r: r["row"]))
+    time = parse_timestamp(F.col("date"))
+    placed = (counted.where(time.isNotNull()).join(states, "business_id")
+              .select("kind", "n", F.date_format(F.date_trunc("week", time), "yyyy-MM-dd").alias("week"),
+                      then.alias("listing"))
+              .where("listing IS NOT NULL"))
+
+    def total(wanted: Column) -> Column:
+        return F.sum(F.when(wanted, F.col("n")).otherwise(0))
+
+    return (placed.groupBy(F.col("listing.state").alias("state"),
+                           F.lower(F.trim("listing.city")).alias("city"), "week")
+            .agg(total(F.col("kind") == "review").alias("reviews"),
+                 total(F.col("kind") == "tip").alias("tips"),
+                 total(F.col("kind") == "checkin").alias("checkins"),
+                 total(F.col("listing.is_open") == 0).alias("at_closed")))
