@@ -81,7 +81,7 @@ def _python_flags(text: str):
         return None
     try:
         parsed = ast.literal_eval(text)
-    except (ValueError, SyntaxError):
+    except (ValueError, SyntaxError, TypeError):
         return None
     if not isinstance(parsed, dict):
         return None
@@ -103,13 +103,22 @@ def test_flags_follow_python_syntax(spark):
              "{'a': (True), 'b': True}", "{'a': +1}", "{'a': True, 'a': False}", "{'a': (True,)}",
              "{'a': False, 'b': True, 'a': True}", "{'a' : {'b': (1, [True])}, 'c':1.0}", "{'a'}",
              "{'a': 01}", "{'it\\'s': True}", "{'a': '}', 'b': True}", "{'a': True 'b': True}",
-             "{'a': 'x: True', \"b\": 1e0}", "{'" + "long " * 20000 + "': True}"]
+             "{'a': 'x: True', \"b\": 1e0}", "{'" + "long " * 20000 + "': True}",
+             "{'a': 0x1}", "{'a': 1_0, 'b': True}", "{'a': b'x', 'b': True}", "{'a': 'x' 'y', 'b': True}",
+             "{(1, 2): 3, 'b': True}", "{'a': " + "[" * 50 + "]" * 50 + ", 'b': True}", "{[1]: True}",
+             "{1.0: True, 1: False}", "{'\\u00e9\\x41': True}", "{'\\d': True}", "{'a': 1+0j}", "{**{}}",
+             "{'a': " + "(" * 5000 + "}", "{'a': True, # b\n 'c': 1}", "{'a\x00': True}"]
     df = spark.createDataFrame([(t,) for t in [*texts, "{1: True}"]], "raw string")
     *got, number = [r[0] for r in df.select(nested_true_flags(F.col("raw"))).collect()]
     assert got == [_python_flags(t) for t in texts]
     assert number == "1"
 
 
+def test_half_a_surrogate_pair_in_a_key_is_replaced(spark):
+    df = spark.createDataFrame([(r"{'a\ud800': True}",), (None,)], "raw string")
+    assert [r[0] for r in df.select(nested_true_flags(F.col("raw"))).collect()] == ["a?", None]
+
+
 CLOCK_CASES = [
     ("9:0-17:0", "09:00", "17:00", 8.0, 8.0),
     ("8:30-18:15", "08:30", "18:15", 9.75, 9.75),

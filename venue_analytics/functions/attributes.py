@@ -2,14 +2,19 @@
 
 Attribute values are the text of Python literals: ``True``, ``u'free'``,
 ``'no'``, ``None`` or dict text such as ``{'garage': False, 'street': True}``.
-Everything here is a native Spark expression, so it runs inside whole-stage
-code generation with no Python worker.
+Everything but the reading of dict text is a native Spark expression.
 """
 
 from __future__ import annotations
 
+import ast
+import warnings
+from functools import lru_cache
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 
 def unquote_value(raw: Column) -> Column:
@@ -27,63 +32,42 @@ def looks_like_dict(raw: Column) -> Column:
     return raw.startswith("{") & raw.endswith("}")
 
 
-# Python literals as regular expressions. Quantifiers are possessive, so long texts neither
-# backtrack nor fill the stack.
-_STRING = r"""[uU]?(?:'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'|"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+")"""
-_NUMBER = r"[+-]?(?:(?:\d+\.\d*|\.\d+)(?:[eE][+-]?\d+)?|\d+[eE][+-]?\d+|0+|[1-9]\d*)"
-_ATOM = rf"(?:{_STRING}|{_NUMBER}|True|False|None)"
-#: How deep lists, tuples and dicts may be nested in a dict's values.
-_DEPTH = 4
-
-
-def _items(item: str, close: str) -> str:
-    """Any number of items up to ``close``, with commas between and perhaps after them."""
-    return rf"\s*(?:{item}\s*(?:,\s*|(?={close})))*+{close}"
-
-
-def _value(depth: int) -> str:
-    if not depth:
-        return _ATOM
-    inner = _value(depth - 1)
-    pairs = _items(rf"{_ATOM}\s*:\s*{inner}", r"\}")
-    return (rf"(?:{_ATOM}|\[{_items(inner, r'\]')}|\({_items(inner, r'\)')}"
-            rf"|\{{{pairs}|\{{{_items(_ATOM, r'\}')})")
+@lru_cache(maxsize=10_000)
+def _true_keys(text: str) -> str | None:
+    """Keys of a dict literal whose value equals True, or None if it is no dict literal."""
+    try:
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore", SyntaxWarning)  # odd escapes in the data
+            parsed = ast.literal_eval(text)
+    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+        return None
+    if not isinstance(parsed, dict):
+        return None
+    # An escape can name half a surrogate pair, which no Spark string can hold.
+    keys = ",".join(str(key) for key, value in parsed.items() if value == 1)
+    return keys.encode("utf-8", "replace").decode()
 
 
-_PAIR = rf"({_ATOM})\s*:\s*({_value(_DEPTH)})"
-_DICT = rf"^\{{{_items(_PAIR, r'\}')}\z"
+@F.pandas_udf(ArrayType(StringType()))
+def _true_keys_of_all(lists: pd.Series) -> pd.Series:
+    return lists.map(lambda texts: None if texts is None else [
+        None if t is None else _true_keys(t) for t in texts])
 
 
-def _key_text(key: Column) -> Column:
-    """A key as ``str`` shows it: strings without quotes, anything else as written."""
-    inner = F.regexp_replace(key, r"""^[uU]?(['"])([\s\S]*)\1\z""", "$2")
-    return F.regexp_replace(inner, r"""\\(['"\\])""", "$1")
-
-
-def _equals_true(value: Column) -> Column:
-    """Python's ``value == True`` for a literal's text: true, or a number equal to 1."""
-    bare = F.regexp_replace(value, r"^[(\s]+|[)\s]+\z", "")
-    return F.coalesce((bare == "True") | (bare.try_cast("double") == F.lit(1.0)), F.lit(False))
+def nested_true_flags_of_all(raws: Column) -> Column:
+    """``nested_true_flags`` of each text of an array."""
+    return _true_keys_of_all(F.transform(raws, lambda raw: F.when(looks_like_dict(raw), raw)))
 
 
 def nested_true_flags(raw: Column) -> Column:
     """Keys of a dict-text value whose value equals True, comma-joined in source order.
 
-    The text is read by Python's rules: a comma may follow the last entry, values may stand
-    in parentheses, and a repeated key keeps its first place and its last value. Returns
-    ``''`` for a dict with no such key and NULL when the value is not wrapped in braces or
-    is no dict (for example truncated text). Nested dicts, strings such as ``'true'`` and
-    ``None`` are not True.
+    The text is read by Python itself, in Arrow batches: what counts as a dict literal is the
+    whole of Python's syntax for literals, which no pattern covers. Returns ``''`` for a dict with
+    no such key and NULL when the value is not wrapped in braces or is no dict (for example
+    truncated text). Nested dicts, strings such as ``'true'`` and ``None`` are not True.
     """
-    keys = F.transform(F.regexp_extract_all(raw, F.lit(_PAIR), F.lit(1)), _key_text)
-    values = F.regexp_extract_all(raw, F.lit(_PAIR), F.lit(2))
-
-    def last_is_true(key: Column) -> Column:
-        place = F.size(keys) - F.array_position(F.reverse(keys), key)
-        return _equals_true(F.get(values, place.cast("int")))
-
-    found = F.array_join(F.filter(F.array_distinct(keys), last_is_true), ",")
-    return F.when(looks_like_dict(raw) & F.regexp_like(raw, F.lit(_DICT)), found)
+    return F.get(nested_true_flags_of_all(F.array(raw)), F.lit(0))
 
 
 def attribute_label(key: Column, flags: Column) -> Column:

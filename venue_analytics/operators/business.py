@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.attributes import (attribute_label, is_kept_value,
-                                                  nested_true_flags, unquote_value)
+                                                  nested_true_flags, nested_true_flags_of_all,
+                                                  unquote_value)
 from venue_analytics.functions.clock import (clock_minutes, duration_minutes, format_clock,
                                              minutes_to_hours, range_end, range_start)
 from venue_analytics.functions.lists import category_list, item_count
@@ -96,11 +97,9 @@ def _row_kept_entries(attributes):
 
 
 def _row_labels(attributes):
-    """Labels of one row's surviving entries; each entry's flags are parsed once."""
+    """Labels of one row's surviving entries."""
     kept = F.filter(F.map_entries(attributes), lambda e: is_kept_value(unquote_value(e["value"])))
-    flagged = F.transform(kept, lambda e: F.struct(e["key"].alias("key"),
-                                                   nested_true_flags(e["value"]).alias("flags")))
-    return F.transform(flagged, lambda e: attribute_label(e["key"], e["flags"]))
+    return F.zip_with(kept["key"], nested_true_flags_of_all(kept["value"]), attribute_label)
 
 
 def _row_minutes(hours, wrap_midnight: bool):
