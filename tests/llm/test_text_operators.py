@@ -19,11 +19,11 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from venue_analytics.llm import quality_model, queries
+from venue_analytics.llm import near_dedup, quality_model, queries
 from venue_analytics.llm.kd_shards import shard_documents
 from venue_analytics.llm.language_id import held_out, identify, train
 from venue_analytics.llm.license_scan import NOTICES, scan_licenses
-from venue_analytics.llm.near_dedup import (estimated_jaccard, near_duplicates, registers)
+from venue_analytics.llm.near_dedup import estimated_jaccard, near_duplicates, registers
 from venue_analytics.llm.packing import evolve, pack
 from venue_analytics.llm.page_text import induce, main_text, page_texts
 from venue_analytics.llm.piece_transducer import PieceTransducer, encode_texts
@@ -111,6 +111,29 @@ def test_near_duplicates_match_brute_force(spark):
         assert found == _components(texts, words, threshold)
 
 
+def test_large_groups_with_few_unlinked_texts_are_dealt_once(spark):
+    rows = spark.range(20_000).selectExpr("id", "1 AS p", "id % 10000 <> 0 AS linked")
+    dealt = near_dedup._blocks(rows, "p", F.expr("NOT linked"))
+    assert dealt.count() < 20_100
+    # The two unlinked texts meet every text.
+    mates = dealt.alias("a").where("NOT a.linked").join(dealt.alias("b"), ["x", "y"])
+    assert [r[0] for r in mates.groupBy("a.id").agg(F.count_distinct("b.id").alias("n"))
+            .select("n").collect()] == [20_000, 20_000]
+
+
+def test_near_duplicates_found_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 7)
+    rng = random.Random(8)
+    texts = {}
+    for i in range(120):  # chains of edits, so that ends of a group are unlinked
+        words = (texts[i - 3] if i > 2 else _prose(i)).split()
+        words[rng.randrange(len(words))] = f"edit{i}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, 3, 0.85).collect()}
+    assert found == _components(texts, 3, 0.85)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, empty_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == len(ODD)

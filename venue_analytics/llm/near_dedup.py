@@ -144,20 +144,28 @@ def _reaches(shared: int, union: int, threshold: float) -> bool:
 
 
 def _blocks(groups: DataFrame, key: str, open_: Column) -> DataFrame:
-    """Rows dealt to pairs of blocks ``(x, y)`` of their group, so that every two rows meet.
+    """Rows dealt to pairs of blocks ``(x, y)`` of their group, so that open rows meet all rows.
 
-    Blocks have about ``BLOCK_TEXTS`` rows, and no task holds a whole large group. Groups
-    of one row, or without a row that is ``open_``, are left out.
+    Blocks have about ``BLOCK_TEXTS`` rows, and no task holds a whole large group. Open rows have
+    blocks of their own and the others never meet each other, so a large group with few open
+    rows is dealt about once. Groups of one row, or without an open row, are left out.
     """
+    opened, closed = F.col("open"), F.col("size") - F.col("open")
     sizes = (groups.groupBy(key).agg(F.count(F.lit(1)).alias("size"),
                                      F.count_if(open_).alias("open"))
              .where("open > 0 AND size > 1")
-             .select(key, F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("blocks")))
-    return (groups.join(sizes, key)
-            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(key, (F.col("size") <= BLOCK_TEXTS).alias("single"),
+                     F.ceil(opened / BLOCK_TEXTS).cast("int").alias("open_blocks"),
+                     F.ceil(closed / BLOCK_TEXTS).cast("int").alias("other_blocks")))
+    asks, asked = F.col("open_blocks"), F.col("other_blocks")
+    place = F.xxhash64("id")
+    own = (F.when(F.col("single"), 0).when(open_, F.pmod(place, asks))
+           .otherwise(asks + F.pmod(place, asked)).cast("int"))
+    last = F.when(F.col("single"), 0).when(open_, asks + asked - 1).otherwise(asks - 1)
+    return (groups.join(sizes, key).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
             .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
-            .drop("blocks", "other"))
+            .drop("single", "open_blocks", "other_blocks", "other"))
 
 
 def _alike_sketches(rest: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
