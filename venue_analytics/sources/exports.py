@@ -42,6 +42,12 @@ def read_export(spark: SparkSession, path: str, entity: str) -> DataFrame:
     schema = SCHEMAS[entity]
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
+    return parse_lines(spark.read.text(path), entity)
+
+
+def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
+    """The rows of an export's JSON Lines, given as ``value``, in batch or as a stream."""
+    schema = SCHEMAS[entity]
     extra = [StructField(other, StringType()) for other in OTHER_NAMES.values()
              if entity == "reviewer"]
     whole = StructType([*schema, *extra, StructField(_CORRUPT, StringType())])
@@ -49,7 +55,6 @@ def read_export(spark: SparkSession, path: str, entity: str) -> DataFrame:
     # which columns a query reads; the options keep Spark from narrowing the schema.
     parsed = F.from_json("value", whole, {"mode": "PERMISSIVE",
                                           "columnNameOfCorruptRecord": _CORRUPT})
-    lines = spark.read.text(path).select(parsed.alias("line"))
     good = F.col(f"line.{_CORRUPT}").isNull()
 
     def field(name: str) -> Column:
@@ -58,7 +63,7 @@ def read_export(spark: SparkSession, path: str, entity: str) -> DataFrame:
             value = F.coalesce(value, F.col(f"line.{OTHER_NAMES[name]}"))
         return F.when(good, value).alias(name)
 
-    return lines.select(*map(field, schema.names))
+    return lines.select(parsed.alias("line")).select(*map(field, schema.names))
 
 
 def load_table(spark: SparkSession, root: str, entity: str) -> DataFrame:

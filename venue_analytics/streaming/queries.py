@@ -63,10 +63,9 @@ def distinct_reviews_stream(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
-def distinct_review_counts_stream(reviews: DataFrame, key: str) -> DataFrame:
-    """Running count of distinct review ids per ``key``."""
-    return (distinct_reviews_stream(reviews).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("distinct_reviews")))
+def review_sums_by_id_stream(reviews: DataFrame) -> DataFrame:
+    """Running sums of votes and stars per business and review id, over every arriving row."""
+    return reviews.groupBy("business_id", "review_id").agg(*rating_value_aggregates())
 
 
 def daily_review_counts_stream(reviews: DataFrame) -> DataFrame:
@@ -101,8 +100,8 @@ def watermarked_daily_reviews_stream(reviews: DataFrame, delay: str = "30 days")
     """Per-day distinct reviews with an event-time watermark of ``delay``.
 
     Rows whose date is older than the latest date seen minus ``delay`` are
-    dropped as too late; each day's count is emitted once, when the watermark
-    passes the end of the day, so the state stays bounded.
+    dropped as too late, and a day leaves the state when the watermark passes
+    its end, so the state stays bounded.
     """
     stated = parse_timestamp(F.col("date"))
     # The stated wall-clock time as a UTC instant, so day windows (aligned to
@@ -125,19 +124,17 @@ def run_review_totals_by_business(spark: SparkSession, landing: str, out: str,
                                   checkpoint: str) -> DataFrame:
     """Per-business distinct reviews and rating value over every review that has arrived.
 
-    Two stateful queries share the source: one sums every row, one counts
-    review ids the first time they are seen. Their results join per business.
+    One stateful query keeps the sums of each review id, so both figures always cover the same
+    files. They are added up per business when the result is read.
     """
     reviews = export_stream(spark, landing, "review")
-    _drain_updates(review_sums_stream(reviews, "business_id"), f"{out}/sums",
-                   f"{checkpoint}/sums")
-    _drain_updates(distinct_review_counts_stream(reviews, "business_id"), f"{out}/distinct",
-                   f"{checkpoint}/distinct")
-    sums = read_latest(spark, f"{out}/sums", ["business_id"])
-    distinct = read_latest(spark, f"{out}/distinct", ["business_id"])
-    return (distinct.join(sums, "business_id")
-            .select("business_id", F.col("distinct_reviews").alias("total_users_reviewed"),
-                    "total_rate_value_received"))
+    _drain_updates(review_sums_by_id_stream(reviews), out, checkpoint)
+    latest = read_latest(spark, out, ["business_id", "review_id"])
+    sums = [F.sum(c).alias(c) for c in latest.columns if c.startswith("_sum_")]
+    return (latest.groupBy("business_id")
+            .agg(F.count("review_id").alias("total_users_reviewed"), *sums)
+            .select("business_id", "total_users_reviewed",
+                    rating_value().alias("total_rate_value_received")))
 
 
 def run_member_review_totals(spark: SparkSession, landing: str, out: str,
@@ -182,10 +179,7 @@ def run_tip_counts_by_business(spark: SparkSession, landing: str, out: str,
 
 def run_watermarked_daily_reviews(spark: SparkSession, landing: str, out: str, checkpoint: str,
                                   delay: str = "30 days") -> DataFrame:
+    """Reviews per day so far, with the days that late rows may still change."""
     reviews = export_stream(spark, landing, "review")
-    query = (watermarked_daily_reviews_stream(reviews, delay).writeStream.outputMode("append")
-             .format("parquet").option("path", out)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    _drain_updates(watermarked_daily_reviews_stream(reviews, delay), out, checkpoint)
+    return read_latest(spark, out, ["day"])
