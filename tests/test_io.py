@@ -6,8 +6,10 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from venue_analytics.plans import job
 from venue_analytics.sources.exports import load_table, read_export
 from venue_analytics.sources.sinks import read_report_csv, report_is_complete, write_report_csv
 
@@ -75,3 +77,25 @@ def test_report_query_replaces_its_folder(spark, sf001):
     second = [tuple(r) for r in report_query(spark, sf001, folder).collect()]
     assert first == second and len(first) == 20
     assert len([p for p in os.listdir(folder) if p.startswith("part-")]) == 1
+
+
+def test_reports_of_a_stopped_run_are_not_current(spark, sf001, tmp_path, monkeypatch):
+    out = str(tmp_path / "reports")
+    assert not job.reports_are_current(spark, out)
+    job.run_daily_reports(spark, sf001, out, show_profile=False)
+    assert job.reports_are_current(spark, out)
+    written = []
+
+    def stop_at_second(report, folder):
+        if written:
+            raise OSError("stopped")
+        written.append(folder)
+        write_report_csv(report, folder)
+
+    monkeypatch.setattr(job, "write_report_csv", stop_at_second)
+    with pytest.raises(OSError):
+        job.run_daily_reports(spark, sf001, out, show_profile=False)
+    assert not job.reports_are_current(spark, out)
+    monkeypatch.undo()
+    job.rerun_reports_after_failure(spark, sf001, out)
+    assert job.reports_are_current(spark, out)

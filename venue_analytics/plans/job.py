@@ -18,7 +18,7 @@ from venue_analytics.plans.reports import (CHECKIN_REPORT, REVIEW_REPORT, USER_R
                                              business_table_profile, top_checkin_businesses,
                                            top_reviewed_businesses, top_users)
 from venue_analytics.session import build_session, scratch_path
-from venue_analytics.sources.exports import load_table
+from venue_analytics.sources.exports import load_table, path_exists
 from venue_analytics.sources.sinks import read_report_csv, report_is_complete, write_report_csv
 
 SUMMARY_SCHEMA = StructType([StructField("report", StringType()),
@@ -26,6 +26,24 @@ SUMMARY_SCHEMA = StructType([StructField("report", StringType()),
                              StructField("rows", LongType())])
 
 
+#: Folder beside the reports that tells whether they all come from one finished run.
+STATUS = "run_status"
+
+
+def _set_status(spark: SparkSession, output_root: str, status: str) -> None:
+    (spark.createDataFrame([(status,)], "status string").coalesce(1)
+     .write.mode("overwrite").text(f"{output_root}/{STATUS}"))
+
+
+def reports_are_current(spark: SparkSession, output_root: str) -> bool:
+    """Whether the reports below ``output_root`` are all those of the last run started there.
+
+    It is False while a run replaces them one by one, and after a run that stopped part-way.
+    """
+    folder = f"{output_root.rstrip('/')}/{STATUS}"
+    return path_exists(spark, folder) and spark.read.text(folder).where("value = 'complete'").count() == 1
+
+
 def report_dimension(spark: SparkSession, input_root: str) -> DataFrame:
     """The six business-dimension columns the two business reports use."""
     return (business_dimension(load_table(spark, input_root, "business"))
@@ -59,9 +77,11 @@ def run_daily_reports(spark: SparkSession, input_root: str, output_root: str | N
     Each report is written with Spark's overwrite mode: the old folder is
     replaced and the new files are published only when the write commits, so
     rerunning after a failure (or twice) leaves exactly one clean copy.
+    ``reports_are_current`` tells readers when all three are of this run.
     """
     business_table_profile(spark, input_root, show=show_profile)
     out = (output_root or scratch_path(spark, "daily-reports")).rstrip("/")
+    _set_status(spark, out, "running")
     summary = []
     # The dimension feeds two reports: persist it once (memory, spilling to
     # disk); a lost block is recomputed from its lineage.
@@ -76,6 +96,7 @@ def run_daily_reports(spark: SparkSession, input_root: str, output_root: str | N
             summary.append((name, f"{name}.csv", rows))
     finally:
         dimension.unpersist()
+    _set_status(spark, out, "complete")
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
