@@ -11,6 +11,7 @@ import argparse
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from venue_analytics.operators.business import business_dimension
@@ -31,7 +32,7 @@ STATUS = "run_status"
 
 
 def _set_status(spark: SparkSession, output_root: str, status: str) -> None:
-    (spark.createDataFrame([(status,)], "status string").coalesce(1)
+    (spark.range(0, 1, 1, 1).select(F.lit(status).alias("status"))
      .write.mode("overwrite").text(f"{output_root}/{STATUS}"))
 
 
