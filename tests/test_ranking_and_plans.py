@@ -103,3 +103,21 @@ def test_distinct_review_counts_spread_a_busy_business(spark, sf001):
     assert "hashpartitioning(business_id" in plan
     assert any("hashpartitioning(business_id" in line and "review_id" in line
                for line in plan.split("\n") if "Exchange" in line)
+
+
+def _shuffles_above_pairs(df, made: str) -> int:
+    """Shuffles between the result and the step that lists pairs in the column ``made``."""
+    lines = _plan(df).split("\n")
+    steps = [i for i, line in enumerate(lines) if "Generate explode(" in line and f"[{made}#" in line]
+    assert steps
+    return sum("Exchange" in line for line in lines[:steps[0]])
+
+
+def test_two_hop_pairs_are_counted_without_a_shuffle(spark):
+    from venue_analytics.operators import graph as g
+    nodes = spark.range(40).select(F.col("id").cast("int").alias("id"))
+    edges = nodes.where("id > 0").select(F.lit(0).alias("src"), F.col("id").alias("dst"))
+    near = g._HotSplit(nodes, edges, 100).near
+    assert _shuffles_above_pairs(near, "v") == 0
+    # Each of the 39 others reaches 38 by the first node, besides the 78 edge ends.
+    assert near.count() == 39 * 38 + 78

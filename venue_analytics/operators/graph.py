@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.lists import friend_list
-from venue_analytics.operators.ranking import rank_within_groups
+from venue_analytics.operators.ranking import (global_rank, rank_within_groups,
+                                               top_k_per_group)
 from venue_analytics.session import checkpoint_root
 
 # Per-key rows above which a join key is split over several tasks.
 HOT_KEY_ROWS = 2000
+# Pairs that one task counts in memory.
+PAIRS_PER_TASK = 1 << 20
 
 
 def friend_edges(reviewer: DataFrame) -> DataFrame:
@@ -180,6 +183,28 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     return final.select("id", (F.col("rank") / total).alias("rank"))
 
 
+def in_order_of_ids(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(id, n)`` with each node's place in id order, and the edges between places.
+
+    Places compare as the ids do and take a fraction of their room, which counts where the
+    ends of many paths are shuffled.
+    """
+    places = global_rank(nodes, [F.col("id").asc()], "n")
+    numbered = (edges.join(places.select(F.col("id").alias("src"), F.col("n").alias("_s")), "src")
+                .join(places.select(F.col("id").alias("dst"), F.col("n").alias("_d")), "dst")
+                .select(F.col("_s").alias("src"), F.col("_d").alias("dst")))
+    return places, numbered.checkpoint()
+
+
+def spread_lists(lists: DataFrame, key: str, pairs: int | None) -> DataFrame:
+    """Deal rows holding ``pairs`` list entries in all by ``key``, about ``PAIRS_PER_TASK`` a task.
+
+    Entries counted per ``key`` afterwards need no other shuffle, and the counts fit in memory.
+    """
+    least = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lists.repartition(max(least, -(-(pairs or 0) // PAIRS_PER_TASK)), key)
+
+
 def salted_pairs(adjacency: DataFrame, key: str, left: str, right: str,
                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """All ``(key, left, right)`` with both ``left`` and ``right`` adjacent to ``key``.
@@ -231,109 +256,123 @@ def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", "degree", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")))
 
 
-def _adjacency(edges: DataFrame) -> DataFrame:
-    return both_directions(edges).select(F.col("node").alias("mid"), "nbr")
-
-
 class _HotSplit:
-    """Adjacency split by the degree of the middle node of two-hop paths.
-
-    Paths through a light node (degree <= ``hot_degree``) are enumerated:
-    each edge end takes part in at most ``hot_degree`` of them. A hot node's
-    neighbourhood is never expanded into pairs; instead each node carries the
-    sorted array of its hot neighbours, ``hots``, and sets through hot nodes
-    are handled by membership tests against those arrays.
+    """Two-hop neighbourhoods, split by the degree of the middle node of the paths.
+
+    Paths through a light node (degree <= ``hot_degree``) are enumerated: the
+    node sends the list of its neighbours to each of them, so a path costs one
+    number in one shuffle. A hot node's neighbourhood is never expanded into
+    pairs; instead each node carries the sorted array of its hot neighbours,
+    ``hots``, and sets through hot nodes are handled by membership tests
+    against those arrays. Only pairs of two nodes with hot neighbours need them.
+
+    ``near`` is ``(u, v, hot, paths)``: every other node within two hops of u by
+    light nodes or an edge, whether both have hot neighbours, and the number of
+    light paths, below 0 for neighbours.
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame, hot_degree: int):
         self.arcs = both_directions(edges)
-        self.deg = degrees(nodes, edges)
+        self.deg = degrees(nodes, edges).checkpoint()
         hot = self.deg.where(F.col("degree") > hot_degree).select(F.col("id").alias("nbr"))
-        hot_arcs = self.arcs.join(hot, "nbr", "left_semi")
-        self.hot_arcs = hot_arcs
-        self.hots = hot_arcs.groupBy("node").agg(F.array_sort(F.collect_list("nbr")).alias("hots"))
-        light_mid = (_adjacency(edges)
-                     .join(self.deg.where(F.col("degree") <= hot_degree)
-                           .select(F.col("id").alias("mid")), "mid", "left_semi"))
-        self.light_paths = (light_mid.select("mid", F.col("nbr").alias("u"))
-                            .join(light_mid.select("mid", F.col("nbr").alias("v")), "mid")
-                            .where(F.col("u") != F.col("v")))
+        self.hot_arcs = self.arcs.join(hot, "nbr", "left_semi")
+        self.hots = (self.hot_arcs.groupBy("node")
+                     .agg(F.array_sort(F.collect_list("nbr")).alias("hots")).checkpoint())
+        marks = self.deg.join(self.hots.select(F.col("node").alias("id"), F.lit(True).alias("_hot")),
+                              "id", "left").select("id", "degree",
+                                                   F.coalesce("_hot", F.lit(False)).alias("_hot"))
+        ends = (self.arcs
+                .join(marks.select(F.col("id").alias("node"), F.col("_hot").alias("node_hot"),
+                                   "degree"), "node")
+                .join(marks.select(F.col("id").alias("nbr"), F.col("_hot").alias("nbr_hot")), "nbr")
+                .checkpoint())
+        lists = (ends.where(F.col("degree") <= hot_degree)
+                 .groupBy(F.col("node").alias("mid"), "nbr_hot").agg(F.collect_list("nbr").alias("vs")))
+        by_light = (ends.select(F.col("node").alias("u"), F.col("nbr").alias("mid"), "node_hot")
+                    .join(lists, "mid")
+                    .select("u", (F.col("node_hot") & F.col("nbr_hot")).alias("hot"), "vs",
+                            F.lit(1).cast("long").alias("_paths")))
+        direct = ends.select(F.col("node").alias("u"),
+                             (F.col("node_hot") & F.col("nbr_hot")).alias("hot"),
+                             F.array("nbr").alias("vs"), F.lit(-(1 << 40)).alias("_paths"))
+        paths = (self.deg.where(F.col("degree") <= hot_degree)
+                 .agg(F.sum(F.col("degree") * F.col("degree"))).first()[0])
+        self.near = (spread_lists(by_light.unionByName(direct), "u", paths)
+                     .select("u", "hot", F.explode("vs").alias("v"), "_paths")
+                     .where(F.col("u") != F.col("v"))
+                     .groupBy("u", "v", "hot").agg(F.sum("_paths").alias("paths")))
 
     def hots_of(self, column: str, name: str) -> DataFrame:
         return self.hots.select(F.col("node").alias(column), F.col("hots").alias(name))
 
-    def hot_count(self):
-        return F.coalesce(F.size("hu"), F.lit(0))
+    def near_by_hot(self) -> DataFrame:
+        """The pairs of ``near`` whose nodes both have hot neighbours, with these: ``hu``, ``hv``."""
+        return (self.near.where("hot").join(self.hots_of("u", "hu"), "u")
+                .join(self.hots_of("v", "hv"), "v"))
 
 
 def two_hop_reach(nodes: DataFrame, edges: DataFrame, hot_degree: int = HOT_KEY_ROWS) -> DataFrame:
     """``(id, reach1, reach2)``: neighbours, and distinct others within two hops.
 
-    For a node u, A(u) holds its neighbours and the nodes two hops away
-    through light nodes. With one hot neighbour h, the reach is
-    ``deg(h) - 1`` (h's neighbours other than u) plus the members of A(u) that
-    are not h's neighbours, i.e. whose hot array lacks h. Only nodes with two
+    A node reaches those near it by edges and light nodes, and all neighbours
+    of its hot neighbours; those in both sets are taken off once. With one hot
+    neighbour h the second set has ``deg(h) - 1`` nodes. Only nodes with two
     or more hot neighbours expand those neighbourhoods explicitly.
     """
-    split = _HotSplit(nodes, edges, hot_degree)
-    direct = split.arcs.select(F.col("node").alias("u"), F.col("nbr").alias("x"))
-    near = (split.light_paths.select("u", F.col("v").alias("x")).unionByName(direct).distinct())
-    tagged = near.join(split.hots_of("u", "hu"), "u", "left")
-    k = split.hot_count()
-    no_hot = (tagged.where(k == 0).groupBy("u").agg(F.count(F.lit(1)).alias("reach2")))
-    single = tagged.where(k == 1).withColumn("h", F.col("hu")[0])
-    single_outside = (single.join(split.hots_of("x", "hx"), "x", "left")
-                      .where(~F.coalesce(F.array_contains("hx", F.col("h")), F.lit(False)))
-                      .groupBy("u", "h").agg(F.count(F.lit(1)).alias("_outside")))
-    single_u = single.select("u", "h").distinct()
-    single_reach = (single_u.join(single_outside, ["u", "h"], "left")
-                    .join(split.deg.select(F.col("id").alias("h"), F.col("degree").alias("_dh")), "h")
-                    .select("u", (F.col("_dh") - 1 + F.coalesce("_outside", F.lit(0)))
-                            .alias("reach2")))
-    multi_u = (split.hots_of("u", "hu").where(F.size("hu") >= 2)
-               .select("u", F.explode("hu").alias("h")))
-    through_hot = (multi_u.join(split.arcs.select(F.col("node").alias("h"), F.col("nbr").alias("x")),
-                                "h").select("u", "x").where(F.col("u") != F.col("x")))
-    multi_near = near.join(multi_u.select("u").distinct(), "u", "left_semi")
-    multi_reach = (through_hot.unionByName(multi_near).distinct().groupBy("u")
-                   .agg(F.count(F.lit(1)).alias("reach2")))
-    reach2 = no_hot.unionByName(single_reach).unionByName(multi_reach)
-    return (split.deg.join(reach2.withColumnRenamed("u", "id"), "id", "left")
+    places, numbered = in_order_of_ids(nodes, edges)
+    split = _HotSplit(places.select(F.col("n").alias("id")), numbered, hot_degree)
+    near = split.near.groupBy("u").agg(F.count(F.lit(1)).alias("_near"))
+    twice = (split.near_by_hot().where(F.arrays_overlap("hu", "hv"))
+             .groupBy("u").agg(F.count(F.lit(1)).alias("_twice")))
+    single = (split.hots_of("u", "hu").where(F.size("hu") == 1).select("u", F.col("hu")[0].alias("h"))
+              .join(split.deg.select(F.col("id").alias("h"), "degree"), "h")
+              .select("u", (F.col("degree") - 1).alias("_by_hot")))
+    several = (split.hots_of("u", "hu").where(F.size("hu") >= 2).select("u", F.explode("hu").alias("h"))
+               .join(split.hot_arcs.select(F.col("nbr").alias("h"), F.col("node").alias("x")), "h")
+               .where(F.col("u") != F.col("x")).select("u", "x").distinct()
+               .groupBy("u").agg(F.count(F.lit(1)).alias("_by_hot")))
+
+    def or_none(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
+
+    return (split.deg.withColumnRenamed("id", "u").join(near, "u", "left").join(twice, "u", "left")
+            .join(single.unionByName(several), "u", "left")
+            .join(places.withColumnRenamed("n", "u"), "u")
             .select("id", F.col("degree").alias("reach1"),
-                    F.coalesce("reach2", F.lit(0)).cast("long").alias("reach2")))
-
-
-def suggestion_candidates(nodes: DataFrame, edges: DataFrame, k: int,
-                          hot_degree: int = HOT_KEY_ROWS) -> DataFrame:
-    """``(u, v, mutual)`` holding, for every u, all its candidates that can reach its top ``k``.
-
-    Candidates are non-adjacent others sharing a neighbour; mutual counts the
-    shared neighbours. Through light neighbours candidates are enumerated and
-    scored exactly (light paths plus shared hot neighbours). A node with a
-    single hot neighbour h also scores 1 with every other neighbour of h that
-    is not already a candidate or excluded; of those only the ``k`` smallest
-    ids can rank, so it takes h's neighbours at positions up to ``k`` plus the
-    number of excluded ones among them, found by range-partitioned positions
-    rather than by pairing all of h's neighbours. Nodes with several hot
-    neighbours expand them explicitly.
+                    (or_none("_near") + or_none("_by_hot") - or_none("_twice")).alias("reach2")))
+
+
+def suggestions(nodes: DataFrame, edges: DataFrame, k: int,
+                hot_degree: int = HOT_KEY_ROWS) -> DataFrame:
+    """``(id, rank, suggested, mutual)``: each node's ``k`` best non-neighbours sharing a neighbour.
+
+    ``mutual`` counts the shared neighbours; equal counts rank by id. Through
+    light neighbours candidates are enumerated and scored exactly (light paths
+    plus shared hot neighbours), and cut to the best ``k`` where they are
+    counted. A node with a single hot neighbour h also scores 1 with every
+    other neighbour of h that is not already a candidate or excluded; of those
+    only the ``k`` smallest ids can rank, so it takes h's neighbours at
+    positions up to ``k`` plus the number of excluded ones among them, found by
+    range-partitioned positions rather than by pairing all of h's neighbours.
+    Nodes with several hot neighbours expand them explicitly.
     """
-    split = _HotSplit(nodes, edges, hot_degree)
-    adjacent = split.arcs.select(F.col("node").alias("u"), F.col("nbr").alias("v"))
-    light = (split.light_paths.groupBy("u", "v").agg(F.count(F.lit(1)).alias("_light"))
-             .join(adjacent, ["u", "v"], "left_anti"))
-    shared_hot = F.size(F.array_intersect(F.coalesce("hu", F.array().cast("array<string>")),
-                                          F.coalesce("hv", F.array().cast("array<string>"))))
-    scored = (light.join(split.hots_of("u", "hu"), "u", "left")
-              .join(split.hots_of("v", "hv"), "v", "left")
-              .select("u", "v", (F.col("_light") + shared_hot).alias("mutual")))
+    places, numbered = in_order_of_ids(nodes, edges)
+    split = _HotSplit(places.select(F.col("n").alias("id")), numbered, hot_degree)
+    best = [F.col("mutual").desc(), F.col("v").asc()]
+    plain = top_k_per_group(split.near.where("NOT hot AND paths > 0")
+                            .select("u", "v", F.col("paths").alias("mutual")), ["u"], best, k)
+    close = (split.near_by_hot()
+             .select("u", "v", "paths", F.size(F.array_intersect("hu", "hv")).alias("_shared"))
+             .checkpoint())
+    scored = close.where("paths > 0").select("u", "v", (F.col("paths") + F.col("_shared"))
+                                             .alias("mutual"))
     # Nodes u may not be suggested to themselves, their neighbours or twice.
-    taken = (adjacent.unionByName(nodes.select(F.col("id").alias("u"), F.col("id").alias("v")))
-             .unionByName(light.select("u", "v")).distinct())
+    taken = close.select("u", "v", "_shared").unionByName(
+        split.hots.select(F.col("node").alias("u"), F.col("node").alias("v"),
+                          F.size("hots").alias("_shared")))
     single = (split.hots_of("u", "hu").where(F.size("hu") == 1)
               .select("u", F.col("hu")[0].alias("h")))
-    excluded_there = (taken.join(single, "u")
-                      .join(split.hots_of("v", "hv"), "v")
-                      .where(F.array_contains("hv", F.col("h")))
+    excluded_there = (taken.where("_shared > 0").join(single, "u")
                       .groupBy("u", "h").agg(F.count(F.lit(1)).alias("_ex")))
     wanted = (single.join(excluded_there, ["u", "h"], "left")
               .select("u", "h", F.explode(F.sequence(
@@ -350,7 +389,11 @@ def suggestion_candidates(nodes: DataFrame, edges: DataFrame, k: int,
                             "h")
                  .groupBy("u", "v").agg(F.count(F.lit(1)).alias("mutual"))
                  .join(taken, ["u", "v"], "left_anti"))
-    return scored.unionByName(via_single).unionByName(via_multi)
+    ranked = top_k_per_group(plain.drop("rank").unionByName(scored).unionByName(via_single)
+                             .unionByName(via_multi), ["u"], best, k, salt_column="v")
+    return (ranked.join(places.withColumnRenamed("n", "u"), "u")
+            .join(places.select(F.col("n").alias("v"), F.col("id").alias("suggested")), "v")
+            .select("id", "rank", "suggested", "mutual"))
 
 
 def pair_overlap(memberships: DataFrame, item: str, member: str, min_shared: int) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venue_analytics.operators import graph as g
-from venue_analytics.operators.ranking import top_k_per_group
 from venue_analytics.session import checkpoint_root
 from venue_analytics.sources.exports import load_table
 
@@ -52,11 +51,9 @@ def friend_suggestions(spark: SparkSession, root: str, k: int = 10,
                        hot_degree: int = g.HOT_KEY_ROWS) -> DataFrame:
     """Per member, up to ``k`` non-friends with the most friends in common."""
     nodes, edges = _friend_graph(spark, root)
-    candidates = g.suggestion_candidates(nodes, edges, k, hot_degree)
-    ranked = top_k_per_group(candidates, ["u"], [F.col("mutual").desc(), F.col("v").asc()], k,
-                             salt_column="v")
-    return ranked.select(F.col("u").alias("user_id"), "rank", F.col("v").alias("suggested_id"),
-                         F.col("mutual").cast("long").alias("mutual"))
+    ranked = g.suggestions(nodes, edges, k, hot_degree)
+    return ranked.select(F.col("id").alias("user_id"), "rank",
+                         F.col("suggested").alias("suggested_id"), "mutual")
 
 
 def friend_reach_two_hops(spark: SparkSession, root: str,
