@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -121,3 +122,24 @@ def test_two_hop_pairs_are_counted_without_a_shuffle(spark):
     assert _shuffles_above_pairs(near, "v") == 0
     # Each of the 39 others reaches 38 by the first node, besides the 78 edge ends.
     assert near.count() == 39 * 38 + 78
+
+
+def _shuffles_before_count(df, keys: str, made: str) -> int:
+    """Shuffles between the step that lists pairs in the column ``made`` and their count by ``keys``."""
+    lines = _plan(df).split("\n")
+    listed = next(i for i, line in enumerate(lines)
+                  if "Generate explode(" in line and f"[{made}#" in line)
+    counted = max(i for i, line in enumerate(lines[:listed])
+                  if re.search(rf"keys=\[{keys}\], functions=\[count\(1\)\]", line))
+    return sum("Exchange" in line for line in lines[counted:listed])
+
+
+def test_reach_is_counted_where_the_paths_arrive(spark):
+    from venue_analytics.operators import graph as g
+    nodes = spark.createDataFrame([(f"m{i}",) for i in range(6)], "id string")
+    edges = spark.createDataFrame([("m0", "m1"), ("m1", "m2"), ("m2", "m3"), ("m3", "m4")],
+                                  "src string, dst string")
+    reach = g.two_hop_reach(nodes, edges)
+    assert _shuffles_before_count(reach, r"u#\d+", "v") == 0
+    assert sorted(map(tuple, reach.collect())) == [
+        ("m0", 1, 2), ("m1", 2, 3), ("m2", 2, 4), ("m3", 2, 3), ("m4", 1, 2), ("m5", 0, 0)]
