@@ -143,3 +143,12 @@ def test_reach_is_counted_where_the_paths_arrive(spark):
     assert _shuffles_before_count(reach, r"u#\d+", "v") == 0
     assert sorted(map(tuple, reach.collect())) == [
         ("m0", 1, 2), ("m1", 2, 3), ("m2", 2, 4), ("m3", 2, 3), ("m4", 1, 2), ("m5", 0, 0)]
+
+
+def test_shared_authors_are_counted_where_the_pairs_arrive(spark):
+    from venue_analytics.operators import graph as g
+    rows = [(f"b{b}", f"u{u}") for b in range(4) for u in range(b, 6)]
+    pairs = g.pair_overlap(spark.createDataFrame(rows, "b string, u string"), "b", "u", 4)
+    assert _shuffles_before_count(pairs, r"x#\d+, y#\d+", "y") == 0
+    assert sorted(map(tuple, pairs.collect())) == [("b0", "b1", 5, 5 / 6), ("b0", "b2", 4, 4 / 6),
+                                                   ("b1", "b2", 4, 4 / 5)]

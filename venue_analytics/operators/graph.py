@@ -205,26 +205,6 @@ def spread_lists(lists: DataFrame, key: str, pairs: int | None) -> DataFrame:
     return lists.repartition(max(least, -(-(pairs or 0) // PAIRS_PER_TASK)), key)
 
 
-def salted_pairs(adjacency: DataFrame, key: str, left: str, right: str,
-                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """All ``(key, left, right)`` with both ``left`` and ``right`` adjacent to ``key``.
-
-    A self-join on ``key`` makes deg(key)^2 rows per key, which for a hot key
-    would all land in one task. Keys with more than ``hot_rows`` rows are
-    split: their left side is spread over ``ceil(rows / hot_rows)`` salts by a
-    hash of the neighbour, and only their right side is copied once per salt,
-    so every task receives a bounded share of a hot key's pairs.
-    """
-    sized = adjacency.join(
-        adjacency.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), key)
-    salts = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(hot_rows))).cast("int")
-    lhs = sized.select(key, F.col("nbr").alias(left),
-                       F.pmod(F.xxhash64("nbr"), salts).cast("int").alias("_salt"))
-    rhs = sized.select(key, F.col("nbr").alias(right),
-                       F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return lhs.join(rhs, [key, "_salt"]).drop("_salt")
-
-
 def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, degree, triangles)``: triangles through each node.
 
@@ -399,39 +379,35 @@ def suggestions(nodes: DataFrame, edges: DataFrame, k: int,
 def pair_overlap(memberships: DataFrame, item: str, member: str, min_shared: int) -> DataFrame:
     """Pairs of items ``a < b`` sharing at least ``min_shared`` distinct members, with Jaccard.
 
-    Prefix filtering keeps busy members from pairing items: members are
-    ordered rare-first (by how many items they belong to, then id), and each
-    item's prefix is its first ``n - min_shared + 1`` members in that order.
-    Two items sharing ``min_shared`` members must share a prefix member, so
-    only prefix members form candidate pairs, and an item's most frequent
-    ``min_shared - 1`` members never do. Candidates are then verified exactly
-    by looking up the smaller item's members in the larger one's.
+    Items are numbered by size, smallest first. Each member sends every one of
+    its items the list of those after it, so a pair costs one number in one
+    shuffle and is counted at its smaller item; the largest items, which share
+    members with most others, are sent next to nothing. A member with many
+    items does so in several tasks.
     """
     links = memberships.select(F.col(item).alias("it"), F.col(member).alias("m")).distinct()
-    member_freq = links.groupBy("m").agg(F.count(F.lit(1)).alias("_f"))
-    item_size = links.groupBy("it").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = (links.join(member_freq, "m")
-               .withColumn("_key", F.struct(F.col("_f"), F.col("m"))))
-    positioned = rank_within_groups(ordered, "it", "_key", "_pos").join(item_size, "it")
-    prefix = (positioned.where(F.col("_pos") <= F.col("_n") - min_shared + 1)
-              .select(F.col("m").alias("mid"), F.col("it").alias("nbr")))
-    candidates = (salted_pairs(prefix, "mid", "a", "b").where(F.col("a") < F.col("b"))
-                  .select("a", "b").distinct())
-    sized = (candidates
-             .join(item_size.select(F.col("it").alias("a"), F.col("_n").alias("na")), "a")
-             .join(item_size.select(F.col("it").alias("b"), F.col("_n").alias("nb")), "b"))
-    small_first = F.col("na") <= F.col("nb")
-    probe = sized.select("a", "b", "na", "nb",
-                         F.when(small_first, F.col("a")).otherwise(F.col("b")).alias("_small"),
-                         F.when(small_first, F.col("b")).otherwise(F.col("a")).alias("_large"))
-    expanded = probe.join(links.select(F.col("it").alias("_small"), "m"), "_small")
-    hits = expanded.join(links.select(F.col("it").alias("_large"), "m"), ["_large", "m"],
-                         "left_semi")
-    shared = (hits.groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"))
+    sizes = links.where("it IS NOT NULL").groupBy("it").agg(F.count(F.lit(1)).alias("_n"))
+    items = global_rank(sizes, [F.col("_n").asc(), F.col("it").asc()], "at")
+    lists = (links.where("m IS NOT NULL").join(items, "it")
+             .groupBy("m").agg(F.array_sort(F.collect_list("at")).alias("ats"),
+                               F.count(F.lit(1)).alias("_k")).checkpoint())
+    pairs = lists.agg(F.sum(F.col("_k") * (F.col("_k") - 1) / 2).cast("long")).first()[0]
+    pieces = (lists.select("m", "ats", F.explode(F.sequence(
+        F.lit(0), (F.col("_k") - 1).cast("int"), F.lit(HOT_KEY_ROWS))).alias("_from"))
+        .repartition("m", "_from"))
+    sent = (pieces.select("ats", "_from", F.posexplode(
+        F.slice("ats", F.col("_from") + 1, F.lit(HOT_KEY_ROWS))).alias("_i", "x"))
+        .select("x", F.slice("ats", F.col("_from") + F.col("_i") + 2, F.size("ats")).alias("ys")))
+    shared = (spread_lists(sent, "x", pairs).select("x", F.explode("ys").alias("y"))
+              .groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"))
               .where(F.col("shared") >= min_shared))
-    return shared.select("a", "b", "shared",
-                         (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared")))
-                         .alias("jaccard"))
+    both = (shared.join(items.select(F.col("at").alias("x"), F.col("it").alias("ix"),
+                                     F.col("_n").alias("nx")), "x")
+            .join(items.select(F.col("at").alias("y"), F.col("it").alias("iy"),
+                               F.col("_n").alias("ny")), "y"))
+    return both.select(F.least("ix", "iy").alias("a"), F.greatest("ix", "iy").alias("b"), "shared",
+                       (F.col("shared") / (F.col("nx") + F.col("ny") - F.col("shared")))
+                       .alias("jaccard"))
 
 
 def typed_node(kind: str, column: str) -> Column:
