@@ -8,6 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from venue_analytics.operators.graph import pagerank
 from venue_analytics.plans import graphs
 
 FOLDERS = ["sf0.01", "odd"]
@@ -178,3 +179,16 @@ def test_reviewer_business_components(spark, data_dir, folder):
     got = {f"{r['node_type']}:{r['node_id']}": r["component_id"]
            for r in graphs.reviewer_business_components(spark, root).collect()}
     assert got == expected
+
+
+def test_pagerank_settles_in_few_rounds(spark):
+    # Two halves that only link to each other settle slowest by plain rounds.
+    nodes = spark.createDataFrame([(f"n{i}",) for i in range(7)], "id string")
+    edges = spark.createDataFrame([("n0", f"n{i}") for i in range(1, 6)], "src string, dst string")
+    got = {r["id"]: r["rank"] for r in pagerank(nodes, edges, max_rounds=35).collect()}
+    # The hub's value h and a leaf's l before scaling: h = 1 + 0.85 * 5 * l, l = 1 + 0.85 * h / 5.
+    hub = (1 + 0.85 * 5) / (1 - 0.85 ** 2)
+    leaf = 1 + 0.85 * hub / 5
+    total = hub + 5 * leaf + 1
+    assert abs(got["n0"] * total / hub - 1) < 1e-5 and abs(got["n3"] * total / leaf - 1) < 1e-5
+    assert abs(got["n6"] * total - 1) < 1e-5

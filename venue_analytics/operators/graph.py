@@ -117,8 +117,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return final.withColumnRenamed("label", "component")
 
 
-def pagerank_round(links: DataFrame, ranks: DataFrame, n: int, damping: float) -> DataFrame:
-    """One round: ``(id, rank, prev)`` from weighted edges ``(id, nbr, w)`` and ``(id, rank)``.
+def pagerank_round(links: DataFrame, ranks: DataFrame, n: int, damping: float,
+                   stretch: float = 1.0) -> DataFrame:
+    """One round: ``(id, rank, prev)`` from edges ``(id, nbr, w)`` and the last ``(id, rank, prev)``.
+
+    The step from the values before the last ones to the new ones is taken ``stretch`` times.
 
     Over tables bucketed by ``id``, the only exchange is the shuffle of the
     summed messages by receiving node.
@@ -127,7 +130,8 @@ def pagerank_round(links: DataFrame, ranks: DataFrame, n: int, damping: float) -
                 .groupBy("nbr").agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
     return (ranks.join(received.withColumnRenamed("nbr", "id"), "id", "left")
             .select("id",
-                    (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
+                    (F.lit(stretch) * (F.lit(1.0 / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
+                     + F.lit(1.0 - stretch) * F.col("prev")).alias("rank"),
                     F.col("rank").alias("prev")))
 
 
@@ -141,6 +145,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     every node, so the fixed point is proportional to that of
     ``s = 1/n + damping * M s`` (M the walk over edges only): rounds iterate
     that, needing no global sum per round, and the result is normalised once.
+    Since edges go both ways, M has real eigenvalues within [-1, 1], so
+    Chebyshev's stretched steps settle in about a third of the rounds.
 
     The weighted edges and each round's values are written as tables bucketed
     by node id into ``spark.sql.shuffle.partitions`` buckets below the
@@ -163,13 +169,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     ranks = _bucketed_by_id(
         nodes.select("id", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("prev")),
         "ranks", buckets, made)
+    stretch = 1.0
     try:
         for round_no in range(1, max_rounds + 1):
-            ranks = _bucketed_by_id(pagerank_round(links, ranks, n, damping), "ranks", buckets,
-                                    made)
+            ranks = _bucketed_by_id(pagerank_round(links, ranks, n, damping, stretch), "ranks",
+                                    buckets, made)
+            stretch = 1 / (1 - damping ** 2 * (stretch / 4 if round_no > 1 else 0.5))
             if round_no % check_every == 0:
                 change = ranks.agg(
-                    F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
+                    F.max(F.abs(F.col("rank") - F.col("prev")) / F.abs("rank"))).first()[0]
                 if change is None or change < tolerance:
                     break
         else:
