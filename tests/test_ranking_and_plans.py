@@ -145,6 +145,20 @@ def test_reach_is_counted_where_the_paths_arrive(spark):
         ("m0", 1, 2), ("m1", 2, 3), ("m2", 2, 4), ("m3", 2, 3), ("m4", 1, 2), ("m5", 0, 0)]
 
 
+def test_reach_lists_no_popular_neighbourhood_for_each_member(spark):
+    from venue_analytics.operators import graph as g
+    nodes = spark.range(43).select(F.col("id").cast("int").alias("id"))
+    # 0 and 1 are friends of all from 3 on, 2 of the last three; 3 and 4 are friends.
+    edges = (nodes.where("id > 2").select(F.explode(F.array(F.lit(0), F.lit(1))).alias("src"),
+                                          F.col("id").alias("dst"))
+             .union(nodes.where("id > 39").select(F.lit(2), "id"))
+             .union(spark.createDataFrame([(3, 4)], "src int, dst int")))
+    reach = g.two_hop_reach(nodes, edges, hot_degree=5)
+    assert not re.search(r"explode\(hu#", _plan(reach))
+    assert {tuple(r) for r in reach.where("id < 5").collect()} == {
+        (0, 40, 42), (1, 40, 42), (2, 3, 5), (3, 3, 41), (4, 3, 41)}
+
+
 def test_shared_authors_are_counted_where_the_pairs_arrive(spark):
     from venue_analytics.operators import graph as g
     rows = [(f"b{b}", f"u{u}") for b in range(4) for u in range(b, 6)]

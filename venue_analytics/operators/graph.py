@@ -10,6 +10,7 @@ round rather than from the start.
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -266,6 +267,15 @@ class _HotSplit:
         self.hot_arcs = self.arcs.join(hot, "nbr", "left_semi")
         self.hots = (self.hot_arcs.groupBy("node")
                      .agg(F.array_sort(F.collect_list("nbr")).alias("hots")).checkpoint())
+        self.light = F.col("degree") <= hot_degree
+
+    @cached_property
+    def light_paths(self) -> int | None:
+        """Number of two-hop paths through light nodes, those back to their start included."""
+        return self.deg.where(self.light).agg(F.sum(F.col("degree") * F.col("degree"))).first()[0]
+
+    @cached_property
+    def near(self) -> DataFrame:
         marks = self.deg.join(self.hots.select(F.col("node").alias("id"), F.lit(True).alias("_hot")),
                               "id", "left").select("id", "degree",
                                                    F.coalesce("_hot", F.lit(False)).alias("_hot"))
@@ -274,7 +284,7 @@ class _HotSplit:
                                    "degree"), "node")
                 .join(marks.select(F.col("id").alias("nbr"), F.col("_hot").alias("nbr_hot")), "nbr")
                 .checkpoint())
-        lists = (ends.where(F.col("degree") <= hot_degree)
+        lists = (ends.where(self.light)
                  .groupBy(F.col("node").alias("mid"), "nbr_hot").agg(F.collect_list("nbr").alias("vs")))
         by_light = (ends.select(F.col("node").alias("u"), F.col("nbr").alias("mid"), "node_hot")
                     .join(lists, "mid")
@@ -283,12 +293,10 @@ class _HotSplit:
         direct = ends.select(F.col("node").alias("u"),
                              (F.col("node_hot") & F.col("nbr_hot")).alias("hot"),
                              F.array("nbr").alias("vs"), F.lit(-(1 << 40)).alias("_paths"))
-        paths = (self.deg.where(F.col("degree") <= hot_degree)
-                 .agg(F.sum(F.col("degree") * F.col("degree"))).first()[0])
-        self.near = (spread_lists(by_light.unionByName(direct), "u", paths)
-                     .select("u", "hot", F.explode("vs").alias("v"), "_paths")
-                     .where(F.col("u") != F.col("v"))
-                     .groupBy("u", "v", "hot").agg(F.sum("_paths").alias("paths")))
+        return (spread_lists(by_light.unionByName(direct), "u", self.light_paths)
+                .select("u", "hot", F.explode("vs").alias("v"), "_paths")
+                .where(F.col("u") != F.col("v"))
+                .groupBy("u", "v", "hot").agg(F.sum("_paths").alias("paths")))
 
     def hots_of(self, column: str, name: str) -> DataFrame:
         return self.hots.select(F.col("node").alias(column), F.col("hots").alias(name))
@@ -302,32 +310,38 @@ class _HotSplit:
 def two_hop_reach(nodes: DataFrame, edges: DataFrame, hot_degree: int = HOT_KEY_ROWS) -> DataFrame:
     """``(id, reach1, reach2)``: neighbours, and distinct others within two hops.
 
-    A node reaches those near it by edges and light nodes, and all neighbours
-    of its hot neighbours; those in both sets are taken off once. With one hot
-    neighbour h the second set has ``deg(h) - 1`` nodes. Only nodes with two
-    or more hot neighbours expand those neighbourhoods explicitly.
+    A node reaches all nodes that share a hot neighbour with it, and the others
+    near it by edges and light nodes. Which nodes share a hot neighbour depends
+    on their sets of hot neighbours only. Most nodes have one of a few sets, so
+    these are counted and compared set by set, and no hot neighbourhood is
+    listed for each of its members.
     """
     places, numbered = in_order_of_ids(nodes, edges)
     split = _HotSplit(places.select(F.col("n").alias("id")), numbered, hot_degree)
-    near = split.near.groupBy("u").agg(F.count(F.lit(1)).alias("_near"))
-    twice = (split.near_by_hot().where(F.arrays_overlap("hu", "hv"))
-             .groupBy("u").agg(F.count(F.lit(1)).alias("_twice")))
-    single = (split.hots_of("u", "hu").where(F.size("hu") == 1).select("u", F.col("hu")[0].alias("h"))
-              .join(split.deg.select(F.col("id").alias("h"), "degree"), "h")
-              .select("u", (F.col("degree") - 1).alias("_by_hot")))
-    several = (split.hots_of("u", "hu").where(F.size("hu") >= 2).select("u", F.explode("hu").alias("h"))
-               .join(split.hot_arcs.select(F.col("nbr").alias("h"), F.col("node").alias("x")), "h")
-               .where(F.col("u") != F.col("x")).select("u", "x").distinct()
-               .groupBy("u").agg(F.count(F.lit(1)).alias("_by_hot")))
-
-    def or_none(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
-
-    return (split.deg.withColumnRenamed("id", "u").join(near, "u", "left").join(twice, "u", "left")
-            .join(single.unionByName(several), "u", "left")
+    sets = split.hots.groupBy("hots").agg(F.count(F.lit(1)).alias("_members")).checkpoint()
+    by_hot = (sets.select(F.col("hots").alias("hu"), F.explode("hots").alias("h"))
+              .join(sets.select(F.col("hots").alias("hv"), "_members", F.explode("hots").alias("h")), "h")
+              # Two sets meet at each node that they share, and count at the first.
+              .where(F.array_intersect("hu", "hv")[0] == F.col("h"))
+              .groupBy("hu").agg((F.sum("_members") - 1).alias("_by_hot")))
+
+    apart = ~F.coalesce(F.arrays_overlap("hu", "hv"), F.lit(False))
+    ends = (split.arcs.join(split.deg.select(F.col("id").alias("node"), "degree"), "node")
+            .join(split.hots_of("node", "hu"), "node", "left")
+            .join(split.hots_of("nbr", "hv"), "nbr", "left"))
+    lists = (ends.where(split.light).groupBy(F.col("node").alias("mid"), "hv")
+             .agg(F.collect_list("nbr").alias("vs")))
+    by_light = (ends.select(F.col("node").alias("u"), F.col("nbr").alias("mid"), "hu")
+                .join(lists, "mid").where(apart).select("u", "vs"))
+    direct = ends.where(apart).select(F.col("node").alias("u"), F.array("nbr").alias("vs"))
+    near = (spread_lists(by_light.unionByName(direct), "u", split.light_paths)
+            .select("u", F.explode("vs").alias("v")).where(F.col("u") != F.col("v")).distinct()
+            .groupBy("u").agg(F.count(F.lit(1)).alias("_near")))
+    return (split.deg.withColumnRenamed("id", "u").join(near, "u", "left")
+            .join(split.hots_of("u", "hu"), "u", "left").join(by_hot, "hu", "left")
             .join(places.withColumnRenamed("n", "u"), "u")
             .select("id", F.col("degree").alias("reach1"),
-                    (or_none("_near") + or_none("_by_hot") - or_none("_twice")).alias("reach2")))
+                    (F.coalesce("_near", F.lit(0)) + F.coalesce("_by_hot", F.lit(0))).alias("reach2")))
 
 
 def suggestions(nodes: DataFrame, edges: DataFrame, k: int,
