@@ -73,6 +73,16 @@ def test_words_of_all_businesses_are_left_out(spark):
         ("b", 1, "été", 2), ("b", 2, "cafés", 1), ("d", 1, "x", 1), ("d", 2, "y", 1)]
 
 
+def test_words_of_busy_businesses_and_rare_words(spark):
+    rows = [_review(i, "u", "b" if i % 3 else f"c{i % 5}", "", text=f"all w{'xyz'[i % 3]} v{'pqrst' [i % 5]}")
+            for i in range(60)] + [_review(1, "u", "b", "", text="all wy vq")]
+    review = spark.createDataFrame(rows, REVIEW)
+    found = _rows(distinctive_words(review))
+    assert [r[:4] for r in found[:3]] == [("b", 1, "wy", 20), ("b", 2, "wz", 20), ("b", 3, "vp", 8)]
+    # Counted in pieces and with all words but the commonest taken as rare, it is the same.
+    assert _rows(distinctive_words(review, busy_reviews=7, common_words=2)) == found
+
+
 def test_following_counts_once_and_needs_an_earlier_date(spark):
     members = spark.createDataFrame([("u", "v, w, u, gone"), ("v", "None"), ("w", None), ("x", "")],
                                     "user_id string, friends string")
