@@ -46,6 +46,19 @@ def test_upsert_replaces_by_key(spark):
     assert got == [("a", 10), ("b", 2), ("c", 3)]
 
 
+def test_upsert_moves_only_rows_of_changed_keys(spark):
+    current = spark.createDataFrame([("a", None, "x"), ("b", "y", None), (None, "z", "z"), ("d", "d", "d")],
+                                    "k string, v string, w string")
+    batches = spark.createDataFrame([("a", "x", None, 1), ("b", "y", None, 1), (None, "z", "z", 1)],
+                                    "k string, v string, w string, o int")
+    merged = upsert_by_key(current, batches, "k", "o")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+    assert {tuple(r) for r in merged.collect()} == {
+        ("a", "x", None), ("b", "y", None), (None, "z", "z"), ("d", "d", "d")}
+    assert merged.count() == 4
+
+
 def test_incremental_totals_resume(spark, sf001):
     reviews = load_table(spark, sf001, "review").withColumn("day", F.substring("date", 1, 10))
     state = IncrementalReviewTotals(spark, tempfile.mkdtemp(prefix="va-inc-"))

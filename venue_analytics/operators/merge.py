@@ -8,10 +8,28 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venue_analytics.session import checkpoint_root
 from venue_analytics.sources.exports import path_exists
 from venue_analytics.sources.schemas import REVIEW
 
 REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
+# Changed keys up to which every task gets them all.
+FEW_KEYS = 1_000_000
+
+
+def _changed_keys(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Keys, as ``_key``, whose rows aren't one current row and batch rows equal to it."""
+    # Hashes pass over NULLs and the text form over where a value ends, so both are compared.
+    plain = [F.to_json(c) if kind.startswith("map<") else F.col(c)
+             for c, kind in rows.select(*columns).dtypes]
+    marks = rows.select(F.col(key).alias("_key"), F.col("_order.batch").alias("_batch"),
+                        F.xxhash64(*plain).alias("_a"),
+                        F.xxhash64(F.struct(*columns).cast("string")).alias("_b"))
+    return (marks.groupBy("_key")
+            .agg(F.count_if(F.col("_batch") == 0).alias("_current"),
+                 *[F.min(c).alias(f"{c}0") for c in ("_a", "_b")],
+                 *[F.max(c).alias(f"{c}1") for c in ("_a", "_b")])
+            .where("_current != 1 OR _a0 != _a1 OR _b0 != _b1").select("_key"))
 
 
 def upsert_by_key(current: DataFrame | None, batches: DataFrame, key: str, order: str) -> DataFrame:
@@ -22,7 +40,8 @@ def upsert_by_key(current: DataFrame | None, batches: DataFrame, key: str, order
     aggregation: the surviving row of a key is the one with the greatest
     ``order``, compared in its own type (the current table comes before all
     batches), which is what applying them one after another gives. Re-applying a batch whose rows
-    equal the current ones changes nothing.
+    equal the current ones changes nothing: only rows of changed keys are moved, unless
+    these are very many.
     """
     columns = [c for c in batches.columns if c != order]
     incoming = batches.select(
@@ -30,7 +49,19 @@ def upsert_by_key(current: DataFrame | None, batches: DataFrame, key: str, order
     if current is not None:
         before = F.struct(F.lit(0).alias("batch"),
                           F.lit(None).cast(batches.schema[order].dataType).alias("at"))
-        incoming = current.select(*columns, before.alias("_order")).unionByName(incoming)
+        current = current.select(*columns, before.alias("_order"))
+        incoming = current.unionByName(incoming)
+        checkpoint_root(batches.sparkSession)
+        changed = _changed_keys(incoming, key, columns).checkpoint()
+        if changed.count() <= FEW_KEYS:
+            is_changed = F.col(key).eqNullSafe(F.col("_key"))
+            kept = current.join(F.broadcast(changed), is_changed, "left_anti").select(*columns)
+            moved = incoming.join(F.broadcast(changed), is_changed, "left_semi")
+            return kept.unionByName(_latest_rows(moved, key, columns))
+    return _latest_rows(incoming, key, columns)
+
+
+def _latest_rows(incoming: DataFrame, key: str, columns: list[str]) -> DataFrame:
     latest = (incoming.groupBy(key)
               .agg(F.max_by(F.struct(*columns), F.col("_order")).alias("_row")))
     return latest.select("_row.*")
