@@ -90,3 +90,20 @@ def test_deliveries_of_half_a_year(spark, data_dir, tmp_path):
         land(spark, rows_of(number, [(b, t.strftime(FORMAT)) for b, t in rows]), places[0])
     found = run_checkin_visits(spark, *places)
     assert sorted(tuple(r) for r in found.collect()) == want
+
+
+def test_state_is_kept_in_few_partitions(spark, tmp_path):
+    """Every micro-batch commits each of them, so they don't follow the size of large shuffles."""
+    places = [str(tmp_path / name) for name in ("landing", "out", "checkpoint")]
+    land(spark, rows_of(1, [("a", "2022-03-01 10:00:00")]), places[0])
+    few = max(16, 2 * spark.sparkContext.defaultParallelism)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * few)
+    try:
+        found = run_checkin_visits(spark, *places)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * few)
+        assert [tuple(r) for r in found.collect()] == [("a", "2022-03-01 10:00:00", "2022-03-01 10:00:00", 1)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    held = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(held) == few

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.lists import parse_timestamp
-from venue_analytics.streaming.sources import export_stream
+from venue_analytics.streaming.sources import drain, export_stream
 
 #: Check-ins may arrive 14 days late; the hour on top keeps those that are exactly as late.
 LATENESS = "14 days 1 hour"
@@ -49,10 +49,8 @@ def run_checkin_visits(spark: SparkSession, landing: str, out: str, checkpoint:
     ``checkpoint`` goes on where the last one ended, even if that was stopped half-way.
     """
     activity = export_stream(spark, landing, "activity")
-    query = (visits_stream(activity, lateness).writeStream.outputMode("append")
-             .format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    drain(spark, visits_stream(activity, lateness).writeStream.outputMode("append")
+          .format("parquet").option("path", out).option("checkpointLocation", checkpoint))
     visits = spark.read.parquet(out).unionByName(_open_visits(spark, checkpoint))
 
     def text(name: str) -> Column:
